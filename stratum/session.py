@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,11 +13,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from the SparkContext's checkpoint directory, else from the
     ``spark.checkpoint.dir`` setting.  Intermediate tables that cut lineage are
-    written below it, so they survive the loss of any executor.
+    written below it, so they survive the loss of any executor.  Only a local
+    (single-machine) session without one gets a fresh folder of its own.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session: every executor thread shares this host's disk.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint directory: set spark.checkpoint.dir (or call "
