@@ -23,14 +23,15 @@ def sample_exact(df: DataFrame, n: int, seed: int, key_cols: Sequence[str], top_
     candidates in hash order, so no task ever holds the whole sample.
     """
     keys = [F.col(c) for c in key_cols]
-    h = F.xxhash64(F.lit(seed), *keys)
+    # A uniform 53-bit rank per row; both paths keep the smallest ranks.
+    h = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(2**53))
     hashed = df.withColumn("_h", h)
     if n <= top_k_limit:
         return hashed.orderBy("_h", *key_cols).limit(n).drop("_h")
     total = df.count()
     if n >= total:
         return df
-    unit = F.pmod(F.col("_h"), F.lit(2**53)) / F.lit(_UNIT)
+    unit = F.col("_h") / F.lit(_UNIT)
     p = min(1.0, (n + 10 * math.sqrt(n) + 100) / total)
     while True:
         candidates = hashed.where(unit < p)

@@ -136,7 +136,12 @@ def build_gold(silver: Silver) -> Gold:
 
 
 def quality_gate(gold: Gold) -> DataFrame:
-    """(check, table_name, column_name, violations): null fact keys and unresolved company/date keys."""
+    """(check, table_name, column_name, violations): null fact keys and unresolved company/date keys.
+
+    Reviews and policies without a valid company version are already dropped
+    by the point-in-time join, so they cannot show up here as null keys;
+    backdating each company's first version is what keeps them in the facts.
+    """
     nulls = [
         null_counts(gold.fact_review, "fact_review", ["date_key", "company_key", "channel_key"]),
         null_counts(gold.fact_policy_premium, "fact_policy_premium", ["date_key", "company_key", "status_key"]),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def _with_source_order(df: DataFrame, order_col: str) -> DataFrame:
@@ -31,6 +31,11 @@ def read_jsonl_feed(spark: SparkSession, path: str, schema: StructType, order_co
     return _with_source_order(df, order_col) if order_col else df
 
 
+# Spark's CSV reader turns both an empty unquoted field and a quoted "" into the
+# null token; reading quoted empties as NUL first keeps the two apart.
+_QUOTED_EMPTY = "\u0000"
+
+
 def read_csv_feed(spark: SparkSession, path: str, schema: StructType, order_col: str | None = "_seq") -> DataFrame:
     """Read a headed CSV export keeping padding; empty unquoted fields are null, ``""`` is empty text."""
     df = (
@@ -41,8 +46,14 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType, order_col:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
+        .option("emptyValue", _QUOTED_EMPTY)
         .csv(path)
     )
+    text = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    df = df.select(*[
+        F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
+        for c in df.columns
+    ])
     return _with_source_order(df, order_col) if order_col else df
 
 
