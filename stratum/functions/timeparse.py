@@ -21,21 +21,21 @@ def parse_utc_timestamp(c: "Column | str") -> Column:
     """Parse ISO-8601 text to a UTC ``timestamp_ntz``; null for anything else.
 
     An offset is converted to UTC before the zone is dropped; text without a zone
-    is taken as UTC.  Impossible dates such as 2025-02-30 give null.
+    is taken as UTC.  Impossible dates such as 2025-02-30 give null.  One regular
+    expression validates the layout; the parts are then cut out by position.
     """
     s = as_col(c)
-    matched = s.rlike(ISO_TIMESTAMP_PATTERN)
-    day = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 2)
-    zone = F.regexp_extract(s, ISO_TIMESTAMP_PATTERN, 3)
-    local = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock)).try_cast(
-        "timestamp_ntz"
-    )
+    n = F.length(s)
+    has_offset = (n > 19) & F.substring(s, -6, 1).isin("+", "-")
+    zone_len = F.when(has_offset, F.lit(6)).when(s.endswith("Z"), F.lit(1)).otherwise(F.lit(0))
+    clock = F.when(n > 10, s.substr(F.lit(12), n - 11 - zone_len)).otherwise(F.lit("00:00:00"))
+    local = F.concat(F.substring(s, 1, 10), F.lit(" "), clock).try_cast("timestamp_ntz")
+    zone = F.substring(s, -6, 6)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
-        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-    )
-    return F.when(matched, local - F.make_dt_interval(mins=offset_minutes))
+    offset_minutes = F.when(
+        has_offset, sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
+    ).otherwise(F.lit(0))
+    return F.when(s.rlike(ISO_TIMESTAMP_PATTERN), local - F.make_dt_interval(mins=offset_minutes))
 
 
 def date_key(d: "Column | str") -> Column:

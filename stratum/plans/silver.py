@@ -75,11 +75,18 @@ def rejected_companies(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- reviews
 
 
-def normalize_reviews(feed: DataFrame) -> DataFrame:
-    """Per-row cleaning of the review feed (no row dropped)."""
+def _review_ids(feed: DataFrame) -> DataFrame:
+    """Feed rows with the event id stripped (case kept); other fields still raw."""
     return feed.select(
+        "line_no", strip_text("event_id").alias("event_id"), "company_id", "rating", "review_date", "channel"
+    )
+
+
+def _review_fields(rows: DataFrame) -> DataFrame:
+    """Parse the raw review fields of rows whose id is already stripped."""
+    return rows.select(
         "line_no",
-        strip_text("event_id").alias("event_id"),
+        "event_id",
         clean_company_id("company_id").alias("company_id"),
         parse_number("rating").alias("rating"),
         parse_utc_timestamp("review_date").alias("review_date"),
@@ -87,6 +94,11 @@ def normalize_reviews(feed: DataFrame) -> DataFrame:
     )
 
 
+def normalize_reviews(feed: DataFrame) -> DataFrame:
+    """Per-row cleaning of the review feed (no row dropped)."""
+    return _review_fields(_review_ids(feed))
+
+
 def _valid_review() -> F.Column:
     present = F.col("company_id").isNotNull() & F.col("rating").isNotNull()
     present = present & F.col("review_date").isNotNull() & F.col("channel").isNotNull()
@@ -94,7 +106,12 @@ def _valid_review() -> F.Column:
 
 
 def latest_reviews(feed: DataFrame) -> DataFrame:
-    """Normalised reviews reduced to the last copy of each event (unvalidated)."""
+    """Normalised reviews reduced to the last copy of each event (unvalidated).
+
+    Fields are parsed before the dedupe shuffle: the window then separates the
+    parse from the validation filters, so each parse runs once per row instead
+    of once per reference in the filters and the output.
+    """
     rows = normalize_reviews(feed).where(F.col("event_id").isNotNull())
     return keep_last(rows, ["event_id"], "line_no")
 
@@ -112,37 +129,54 @@ def clean_reviews(feed: DataFrame, companies: DataFrame) -> DataFrame:
     return validate_reviews(latest_reviews(feed), companies.select("company_id"))
 
 
+def _superseded_or_missing(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split distinct feed lines into (lines rejected before validation, last copies).
+
+    Lines without an id are 'missing_id'; lines older than the last copy of
+    their id are 'superseded'.  The last copy per id is found by a partially
+    aggregated max, so an id repeated on very many lines costs one row per task.
+    """
+    lines = rows.dropDuplicates(["line_no"])
+    last = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("line_no").alias("_last"))
+    tagged = lines.join(last, key, "left")
+    early = tagged.where(F.col(key).isNull() | (F.col("line_no") < F.col("_last"))).select(
+        "line_no", key, F.when(F.col(key).isNull(), F.lit("missing_id")).otherwise(F.lit("superseded")).alias("reason")
+    )
+    return early, tagged.where(F.col("line_no") == F.col("_last")).drop("_last")
+
+
 def rejected_reviews(feed: DataFrame, companies: DataFrame) -> DataFrame:
     """Every distinct review line that is not the kept copy of a Silver review, with the reason."""
-    rows = normalize_reviews(feed).dropDuplicates(["line_no"])
-    last = rows.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.max("line_no").alias("_last"))
+    early, latest = _superseded_or_missing(_review_ids(feed), "event_id")
     ids = companies.select(F.col("company_id").alias("_cid")).distinct()
-    tagged = (
-        rows.join(last, "event_id", "left")
-        .join(ids, F.col("company_id") == F.col("_cid"), "left")
-    )
+    checked = _review_fields(latest).join(ids, F.col("company_id") == F.col("_cid"), "left")
     present = (
         F.col("company_id").isNotNull() & F.col("rating").isNotNull()
         & F.col("review_date").isNotNull() & F.col("channel").isNotNull()
     )
     reason = (
-        F.when(F.col("event_id").isNull(), F.lit("missing_id"))
-        .when(F.col("line_no") < F.col("_last"), F.lit("superseded"))
-        .when(~present, F.lit("missing_field"))
+        F.when(~present, F.lit("missing_field"))
         .when(~F.col("rating").between(1, 5), F.lit("rating_out_of_range"))
         .when(F.col("_cid").isNull(), F.lit("unknown_company"))
     )
-    return tagged.select("line_no", "event_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    failed = checked.select("line_no", "event_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return early.unionByName(failed)
 
 
 # --------------------------------------------------------------------------- policies
 
 
-def normalize_policies(feed: DataFrame) -> DataFrame:
-    """Per-row cleaning of the policy feed (no row dropped); status gets no '_' rewrite."""
+def _policy_ids(feed: DataFrame) -> DataFrame:
     return feed.select(
+        "line_no", strip_text("policy_id").alias("policy_id"), "company_id", "premium_amount", "start_date", "status"
+    )
+
+
+def _policy_fields(rows: DataFrame) -> DataFrame:
+    """Parse the raw policy fields; status is stripped and lower-cased with no '_' rewrite."""
+    return rows.select(
         "line_no",
-        strip_text("policy_id").alias("policy_id"),
+        "policy_id",
         clean_company_id("company_id").alias("company_id"),
         parse_number("premium_amount").alias("premium_amount"),
         parse_utc_timestamp("start_date").alias("start_date"),
@@ -150,6 +184,11 @@ def normalize_policies(feed: DataFrame) -> DataFrame:
     )
 
 
+def normalize_policies(feed: DataFrame) -> DataFrame:
+    """Per-row cleaning of the policy feed (no row dropped)."""
+    return _policy_fields(_policy_ids(feed))
+
+
 def _valid_policy() -> F.Column:
     present = F.col("company_id").isNotNull() & F.col("premium_amount").isNotNull() & F.col("start_date").isNotNull()
     return present & (F.col("premium_amount") > 0)
@@ -173,17 +212,18 @@ def clean_policies(feed: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def rejected_policies(feed: DataFrame, companies: DataFrame) -> DataFrame:
-    """Every distinct policy line that is not the kept copy of a Silver policy, with the reason."""
-    rows = normalize_policies(feed).dropDuplicates(["line_no"])
-    last = rows.where(F.col("policy_id").isNotNull()).groupBy("policy_id").agg(F.max("line_no").alias("_last"))
+    """Every distinct policy line that is not the kept copy of a Silver policy, with the reason.
+
+    A non-conforming status is never a reason.
+    """
+    early, latest = _superseded_or_missing(_policy_ids(feed), "policy_id")
     ids = companies.select(F.col("company_id").alias("_cid")).distinct()
-    tagged = rows.join(last, "policy_id", "left").join(ids, F.col("company_id") == F.col("_cid"), "left")
+    checked = _policy_fields(latest).join(ids, F.col("company_id") == F.col("_cid"), "left")
     present = F.col("company_id").isNotNull() & F.col("premium_amount").isNotNull() & F.col("start_date").isNotNull()
     reason = (
-        F.when(F.col("policy_id").isNull(), F.lit("missing_id"))
-        .when(F.col("line_no") < F.col("_last"), F.lit("superseded"))
-        .when(~present, F.lit("missing_field"))
+        F.when(~present, F.lit("missing_field"))
         .when(F.col("premium_amount") <= 0, F.lit("non_positive_premium"))
         .when(F.col("_cid").isNull(), F.lit("unknown_company"))
     )
-    return tagged.select("line_no", "policy_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    failed = checked.select("line_no", "policy_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return early.unionByName(failed)

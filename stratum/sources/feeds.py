@@ -28,6 +28,17 @@ POLICY_FEED_SCHEMA = StructType(_FEED_HEAD + [StructField(k, StringType(), True)
 COMPANY_FEED_SCHEMA = StructType(_FEED_HEAD + [StructField("line", StringType(), False)])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that scans as fewer partitions than the cluster's cores.
+
+    A feed delivered as one large Parquet row group scans in a single task, and
+    every per-row parse would then run on one core.  Inputs that already scan
+    in parallel are returned unchanged, so large feeds pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_company_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Bronze companies: one row per feed line with the five keys as raw text.
 
@@ -55,9 +66,9 @@ class Feeds:
         """Read ``company_lines``, ``review_feed`` and ``policy_feed`` Parquet tables from a folder."""
         root = folder.rstrip("/")
         return cls(
-            company_lines=spark.read.parquet(f"{root}/company_lines.parquet"),
-            review_feed=spark.read.parquet(f"{root}/review_feed.parquet"),
-            policy_feed=spark.read.parquet(f"{root}/policy_feed.parquet"),
+            company_lines=spread(spark.read.parquet(f"{root}/company_lines.parquet")),
+            review_feed=spread(spark.read.parquet(f"{root}/review_feed.parquet")),
+            policy_feed=spread(spark.read.parquet(f"{root}/policy_feed.parquet")),
         )
 
     @property
