@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stratum.operators.quality import enforce
 from stratum.operators.sampling import sample_exact as draw_exact
 from stratum.plans import analysis, audits, checks, incremental, landing, marts, refresh, silver, views
-from stratum.plans.gold import quality_gate
+from stratum.plans import scd2_merge
+from stratum.plans.gold import backdate_floor, quality_gate
 from stratum.plans.warehouse import warehouse
 from stratum.session import scratch_path
 from stratum.sources.feeds import Feeds
@@ -113,6 +114,18 @@ def append_company_snapshots(spark: SparkSession, folder: str,
     )
 
 
+def incremental_scd2_merge(spark: SparkSession, folder: str, period: str = "month") -> DataFrame:
+    """The company dimension maintained by merging each landing period's snapshots.
+
+    Production runs merge every landing day; replaying a whole feed here
+    merges one calendar month of landings at a time.
+    """
+    w = warehouse(spark, folder)
+    return scd2_merge.incremental_scd2_merge(
+        spark, w.bronze_companies, scratch_path(spark, "company-dimension"), backdate_floor(w.silver), period
+    )
+
+
 # --------------------------------------------------------------------------- Gold
 
 
