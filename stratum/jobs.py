@@ -424,3 +424,13 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def channel_normalization_map(spark: SparkSession, folder: str) -> DataFrame:
     """Raw channel spellings mapped to cleaned channels, with row counts."""
     return audits.channel_normalization_map(Feeds.from_parquet(spark, folder).review_feed)
+
+
+def late_policy_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day: policy rows, rows landing over five days after their start, largest delay."""
+    return audits.late_policy_arrivals(Feeds.from_parquet(spark, folder).policy_feed)
+
+
+def policy_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """First-to-last status changes of re-sent policies, counted per status pair."""
+    return audits.policy_status_transitions(Feeds.from_parquet(spark, folder).policy_feed)

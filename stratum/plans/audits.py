@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions import parse_utc_timestamp, strip_text, token
-from stratum.plans.silver import clean_company_id
+from stratum.operators.cleaning import conform_domain
+from stratum.plans.silver import POLICY_STATUSES, UNKNOWN_STATUS, clean_company_id
 from stratum.sources.feeds import COMPANY_FIELDS, POLICY_FIELDS, REVIEW_FIELDS, Feeds
 
 
@@ -99,3 +100,38 @@ def channel_normalization_map(review_feed: DataFrame) -> DataFrame:
     return review_feed.groupBy(F.col("channel").alias("raw_channel")).agg(F.count("*").cast("bigint").alias("rows")).select(
         "raw_channel", token("raw_channel").alias("cleaned_channel"), "rows"
     )
+
+
+def late_policy_arrivals(policy_feed: DataFrame, late_days: int = 5) -> DataFrame:
+    """Per landing date: policy rows with a parseable start, rows landing over ``late_days`` after
+    their start, and the largest delay in whole days."""
+    rows = policy_feed.dropDuplicates(["line_no"]).select(
+        "landed_at", parse_utc_timestamp("start_date").alias("_start")
+    ).where(F.col("_start").isNotNull())
+    delay_s = F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("landed_at")) / 1_000_000
+    rows = rows.select(F.col("landed_at").cast("date").alias("landed_date"), delay_s.alias("_delay"))
+    return rows.groupBy("landed_date").agg(
+        F.count("*").cast("bigint").alias("rows"),
+        F.count_if(F.col("_delay") > late_days * 86400).cast("bigint").alias("late_rows"),
+        F.floor(F.max("_delay") / 86400).cast("bigint").alias("max_delay_days"),
+    )
+
+
+def policy_status_transitions(policy_feed: DataFrame) -> DataFrame:
+    """For policies delivered on two or more lines: how the conformed status of the first
+    line relates to that of the last line, counted per (first_status, last_status).
+
+    ``min_by``/``max_by`` aggregate partially before the shuffle, so a policy
+    re-sent very many times still costs one row per task.
+    """
+    lines = policy_feed.select(
+        "line_no",
+        strip_text("policy_id").alias("policy_id"),
+        conform_domain(F.lower(strip_text("status")), POLICY_STATUSES, UNKNOWN_STATUS).alias("status"),
+    ).where(F.col("policy_id").isNotNull()).dropDuplicates(["line_no"])
+    per_policy = lines.groupBy("policy_id").agg(
+        F.count("*").alias("copies"),
+        F.min_by("status", "line_no").alias("first_status"),
+        F.max_by("status", "line_no").alias("last_status"),
+    ).where(F.col("copies") >= 2)
+    return per_policy.groupBy("first_status", "last_status").agg(F.count("*").cast("bigint").alias("policies"))

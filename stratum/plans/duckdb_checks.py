@@ -708,3 +708,27 @@ SELECT DISTINCT 'industry' AS domain, industry AS value FROM m1
 UNION ALL SELECT DISTINCT 'city', city FROM m2
 UNION ALL SELECT 'max_review_count_90d', CAST(max(review_count_90d) AS VARCHAR) FROM m3 HAVING count(*) > 0
 """)
+
+LATE_POLICY_ARRIVALS = with_warehouse(f"""
+SELECT CAST(landed_at AS DATE) AS landed_date, count(*) AS rows,
+       count(*) FILTER (WHERE delay > 5 * 86400) AS late_rows,
+       CAST(floor(max(delay) / 86400) AS BIGINT) AS max_delay_days
+FROM (
+    SELECT landed_at, (epoch_us(landed_at) - epoch_us({_ts('start_date')})) / 1000000.0 AS delay
+    FROM (SELECT DISTINCT * FROM policy_feed)
+    WHERE {_ts('start_date')} IS NOT NULL
+)
+GROUP BY 1
+""")
+
+POLICY_STATUS_TRANSITIONS = with_warehouse("""
+SELECT first_status, last_status, count(*) AS policies FROM (
+    SELECT policy_id, count(*) AS copies,
+           arg_min(status, line_no) AS first_status, arg_max(status, line_no) AS last_status
+    FROM (SELECT DISTINCT line_no, policy_id,
+                 CASE WHEN status IN ('active', 'lapsed', 'cancelled', 'pending') THEN status ELSE 'unknown' END AS status
+          FROM policy_rows WHERE policy_id IS NOT NULL)
+    GROUP BY policy_id HAVING count(*) >= 2
+)
+GROUP BY first_status, last_status
+""")
