@@ -18,9 +18,20 @@ _EDGES = rf"(?U)\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 _RUNS = rf"(?U){WHITESPACE_CLASS}+"
 
 
+def _visible_ascii(ch: Column) -> Column:
+    code = F.ascii(ch)
+    return (code >= 33) & (code <= 126)
+
+
 def strip_text(c: "Column | str") -> Column:
-    """Remove leading and trailing whitespace of every Unicode kind; null stays null."""
-    return F.regexp_replace(as_col(c), _EDGES, "")
+    """Remove leading and trailing whitespace of every Unicode kind; null stays null.
+
+    Values that start and end with a visible ASCII character (almost all of
+    them) skip the regular expression.
+    """
+    col = as_col(c)
+    clean_edges = _visible_ascii(F.substring(col, 1, 1)) & _visible_ascii(F.substring(col, -1, 1))
+    return F.when(clean_edges, col).otherwise(F.regexp_replace(col, _EDGES, ""))
 
 
 def collapse_whitespace(c: "Column | str", replacement: str = "_") -> Column:

@@ -27,13 +27,16 @@ from stratum.operators.quality import enforce
 from stratum.plans.gold import GOLD_TABLES, Gold, Silver, build_gold, quality_gate
 from stratum.plans.marts import run_sql_marts
 from stratum.plans.silver import (
+    POLICY_COLUMNS,
+    REVIEW_COLUMNS,
     clean_companies,
-    clean_policies,
-    clean_reviews,
+    kept_lines,
+    policy_outcomes,
     rejected_companies,
-    rejected_policies,
-    rejected_reviews,
+    rejected_lines,
+    review_outcomes,
 )
+from stratum.plans.warehouse import stage
 from stratum.plans.views import mart_summary
 from stratum.sources.feeds import Feeds
 from stratum.sources.files import write_csv, write_jsonl, write_table
@@ -96,11 +99,14 @@ def silver_refresh(spark: SparkSession, feeds: Feeds, silver_root: str) -> DataF
     bronze = feeds.bronze_companies
     write_table(clean_companies(bronze), f"{silver_root}/companies")
     companies = spark.read.parquet(f"{silver_root}/companies")
-    write_table(clean_reviews(feeds.review_feed, companies), f"{silver_root}/reviews")
-    write_table(clean_policies(feeds.policy_feed, companies), f"{silver_root}/policies")
     write_table(rejected_companies(bronze, companies), f"{silver_root}/rejected_companies")
-    write_table(rejected_reviews(feeds.review_feed, companies), f"{silver_root}/rejected_reviews")
-    write_table(rejected_policies(feeds.policy_feed, companies), f"{silver_root}/rejected_policies")
+    # One cleaning pass per feed yields both the Silver table and its quarantine.
+    reviews = stage(review_outcomes(feeds.review_feed, companies), "review-outcomes")
+    write_table(kept_lines(reviews, REVIEW_COLUMNS), f"{silver_root}/reviews")
+    write_table(rejected_lines(reviews, "event_id"), f"{silver_root}/rejected_reviews")
+    policies = stage(policy_outcomes(feeds.policy_feed, companies), "policy-outcomes")
+    write_table(kept_lines(policies, POLICY_COLUMNS), f"{silver_root}/policies")
+    write_table(rejected_lines(policies, "policy_id"), f"{silver_root}/rejected_policies")
     silver = read_silver(spark, silver_root)
     return _counts(dict(zip(SILVER_TABLES, (silver.companies, silver.reviews, silver.policies))), "table_name")
 
@@ -120,7 +126,10 @@ def gold_refresh(spark: SparkSession, silver_root: str, gold_root: str) -> DataF
     Raises ``QualityGateError`` (writing no Gold table) when any check fails.
     Returns (table_name, row_count) over the published tables.
     """
-    gold = build_gold(read_silver(spark, silver_root))
+    built = build_gold(read_silver(spark, silver_root))
+    # Stage the one fact that dense keys do not already stage, so the gate and
+    # the writes read it instead of repeating its joins.
+    gold = Gold(**{**built.tables(), "fact_policy_premium": stage(built.fact_policy_premium, "fact-policy-premium")})
     enforce(quality_gate(gold), ["check", "table_name", "column_name"])
     run = new_run_id()
     for name, df in gold.tables().items():

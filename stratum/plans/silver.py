@@ -129,38 +129,56 @@ def clean_reviews(feed: DataFrame, companies: DataFrame) -> DataFrame:
     return validate_reviews(latest_reviews(feed), companies.select("company_id"))
 
 
-def _superseded_or_missing(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split distinct feed lines into (lines rejected before validation, last copies).
+def _tag_lines(rows: DataFrame, key: str, companies: DataFrame) -> DataFrame:
+    """Distinct normalised feed lines joined with the last line_no of their id and company validity.
 
-    Lines without an id are 'missing_id'; lines older than the last copy of
-    their id are 'superseded'.  The last copy per id is found by a partially
-    aggregated max, so an id repeated on very many lines costs one row per task.
+    The last copy per id is a partially aggregated max, and the lines meet it
+    in an equi-join, so an id repeated on very many lines never sits in one
+    window partition.
     """
-    lines = rows.dropDuplicates(["line_no"])
+    # Lines repeated under one line_no are identical copies, so a hash distinct suffices.
+    lines = rows.distinct()
     last = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("line_no").alias("_last"))
-    tagged = lines.join(last, key, "left")
-    early = tagged.where(F.col(key).isNull() | (F.col("line_no") < F.col("_last"))).select(
-        "line_no", key, F.when(F.col(key).isNull(), F.lit("missing_id")).otherwise(F.lit("superseded")).alias("reason")
-    )
-    return early, tagged.where(F.col("line_no") == F.col("_last")).drop("_last")
+    ids = companies.select(F.col("company_id").alias("_cid")).distinct()
+    return lines.join(last, key, "left").join(ids, F.col("company_id") == F.col("_cid"), "left")
 
 
-def rejected_reviews(feed: DataFrame, companies: DataFrame) -> DataFrame:
-    """Every distinct review line that is not the kept copy of a Silver review, with the reason."""
-    early, latest = _superseded_or_missing(_review_ids(feed), "event_id")
-    ids = companies.select(F.col("company_id").alias("_cid")).distinct()
-    checked = _review_fields(latest).join(ids, F.col("company_id") == F.col("_cid"), "left")
+def review_outcomes(feed: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every distinct review line, cleaned, with ``reason`` null for the kept copy of a Silver review.
+
+    Reasons, first that applies: missing_id, superseded (a later line has the
+    same id), missing_field, rating_out_of_range, unknown_company.  Silver
+    reviews and the quarantine both come from this one pass over the feed.
+    """
+    tagged = _tag_lines(normalize_reviews(feed), "event_id", companies)
     present = (
         F.col("company_id").isNotNull() & F.col("rating").isNotNull()
         & F.col("review_date").isNotNull() & F.col("channel").isNotNull()
     )
     reason = (
-        F.when(~present, F.lit("missing_field"))
+        F.when(F.col("event_id").isNull(), F.lit("missing_id"))
+        .when(F.col("line_no") < F.col("_last"), F.lit("superseded"))
+        .when(~present, F.lit("missing_field"))
         .when(~F.col("rating").between(1, 5), F.lit("rating_out_of_range"))
         .when(F.col("_cid").isNull(), F.lit("unknown_company"))
     )
-    failed = checked.select("line_no", "event_id", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return early.unionByName(failed)
+    return tagged.select(
+        "line_no", "event_id", "company_id", F.col("rating").try_cast("tinyint").alias("rating"), "review_date",
+        "channel", reason.alias("reason"),
+    )
+
+
+def rejected_reviews(feed: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every distinct review line that is not the kept copy of a Silver review, with the reason."""
+    return rejected_lines(review_outcomes(feed, companies), "event_id")
+
+
+def kept_lines(outcomes: DataFrame, columns) -> DataFrame:
+    return outcomes.where(F.col("reason").isNull()).select(*columns)
+
+
+def rejected_lines(outcomes: DataFrame, key: str) -> DataFrame:
+    return outcomes.where(F.col("reason").isNotNull()).select("line_no", key, "reason")
 
 
 # --------------------------------------------------------------------------- policies
@@ -211,19 +229,27 @@ def clean_policies(feed: DataFrame, companies: DataFrame) -> DataFrame:
     return validate_policies(latest_policies(feed), companies.select("company_id"))
 
 
-def rejected_policies(feed: DataFrame, companies: DataFrame) -> DataFrame:
-    """Every distinct policy line that is not the kept copy of a Silver policy, with the reason.
+def policy_outcomes(feed: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every distinct policy line, cleaned and status-conformed, with ``reason`` null for the kept copy.
 
-    A non-conforming status is never a reason.
+    Reasons, first that applies: missing_id, superseded, missing_field,
+    non_positive_premium, unknown_company; a non-conforming status is never one.
     """
-    early, latest = _superseded_or_missing(_policy_ids(feed), "policy_id")
-    ids = companies.select(F.col("company_id").alias("_cid")).distinct()
-    checked = _policy_fields(latest).join(ids, F.col("company_id") == F.col("_cid"), "left")
+    tagged = _tag_lines(normalize_policies(feed), "policy_id", companies)
     present = F.col("company_id").isNotNull() & F.col("premium_amount").isNotNull() & F.col("start_date").isNotNull()
     reason = (
-        F.when(~present, F.lit("missing_field"))
+        F.when(F.col("policy_id").isNull(), F.lit("missing_id"))
+        .when(F.col("line_no") < F.col("_last"), F.lit("superseded"))
+        .when(~present, F.lit("missing_field"))
         .when(F.col("premium_amount") <= 0, F.lit("non_positive_premium"))
         .when(F.col("_cid").isNull(), F.lit("unknown_company"))
     )
-    failed = checked.select("line_no", "policy_id", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return early.unionByName(failed)
+    return tagged.select(
+        "line_no", "policy_id", "company_id", "premium_amount", "start_date",
+        conform_domain("status", POLICY_STATUSES, UNKNOWN_STATUS).alias("status"), reason.alias("reason"),
+    )
+
+
+def rejected_policies(feed: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every distinct policy line that is not the kept copy of a Silver policy, with the reason."""
+    return rejected_lines(policy_outcomes(feed, companies), "policy_id")
