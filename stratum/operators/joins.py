@@ -18,6 +18,8 @@ def point_in_time_join(
     valid_to: str = "valid_to",
     event_keys: Sequence[str] | None = None,
     tie_break: Sequence[str] = (),
+    hot_share: float | None = None,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Attach the version of ``key`` valid on each event's day.
 
@@ -31,6 +33,13 @@ def point_in_time_join(
     greatest ``valid_from`` (then greatest ``tie_break`` columns) wins.  Leave it
     out when the versions' intervals are disjoint, as those built by
     ``scd2_versions`` are, and the extra shuffle is skipped.
+
+    With ``hot_share``, keys holding more than that share of all events are
+    salted: their events spread over ``salt_buckets`` join keys and their
+    versions are copied to every bucket, so a key with a third of all events
+    is split across many tasks.  Finding the hot keys is one partially
+    aggregated count; at most 1 / hot_share keys can qualify, so the list
+    brought to the driver is bounded.
     """
     v = versions.select(
         F.col(key).alias("_v_key"),
@@ -40,21 +49,47 @@ def point_in_time_join(
     )
     day = events[event_day]
     cond = (events[key] == v["_v_key"]) & (day >= v["_v_from"]) & (v["_v_to"].isNull() | (day <= v["_v_to"]))
+    if hot_share is not None:
+        spark = events.sparkSession
+        buckets = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        counts = events.groupBy(key).count()
+        total = events.count()
+        hot = [r[0] for r in counts.where(F.col("count") > total * hot_share).select(key).collect()]
+        if hot:
+            is_hot = F.col(key).isin(*hot)
+            events = events.withColumn(
+                "_salt", F.when(is_hot, F.pmod(F.xxhash64(*events.columns), F.lit(buckets))).otherwise(F.lit(0))
+            )
+            v = v.withColumn(
+                "_v_salt",
+                F.explode(F.when(F.col("_v_key").isin(*hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                          .otherwise(F.array(F.lit(0)))),
+            )
+            day = events[event_day]
+            cond = (
+                (events[key] == v["_v_key"]) & (events["_salt"] == v["_v_salt"]) & (day >= v["_v_from"])
+                & (v["_v_to"].isNull() | (day <= v["_v_to"]))
+            )
     joined = events.join(v, cond, "inner")
     if event_keys:
         order = [F.col("_v_from").desc(), *[F.col(c).desc() for c in tie_break]]
         w = Window.partitionBy(*event_keys).orderBy(*order)
         joined = joined.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
-    keep = [*events.columns, *[c for c in take if c not in events.columns]]
+    keep = [c for c in events.columns if c != "_salt"] + [c for c in take if c not in events.columns]
     return joined.select(*keep)
 
 
-def lookup_join(df: DataFrame, dim: DataFrame, on: str, dim_on: str, take: Sequence[str]) -> DataFrame:
+def lookup_join(df: DataFrame, dim: DataFrame, on: str, dim_on: str, take: Sequence[str],
+                broadcast_rows: int = 1_000_000) -> DataFrame:
     """Left equi-join attaching lookup columns; the key names may differ.
 
-    Lookup dimensions are small staged tables, so Spark's size check turns this
-    into a broadcast hash join without a shuffle of the fact side; past the
-    broadcast threshold it falls back to a shuffled join on its own.
+    The lookup is counted first (it is a small staged table): up to
+    ``broadcast_rows`` rows it is broadcast, so the fact side is never shuffled
+    on a skewed lookup value such as one channel carrying most reviews.  A
+    larger lookup falls back to a shuffled join, where adaptive execution
+    splits skewed partitions.
     """
     d = dim.select(F.col(dim_on).alias("_dim_on"), *take)
+    if d.count() <= broadcast_rows:
+        d = F.broadcast(d)
     return df.join(d, df[on] == d["_dim_on"], "left").drop("_dim_on")

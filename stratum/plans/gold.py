@@ -87,6 +87,11 @@ def _company_versions(dim_company: DataFrame) -> DataFrame:
     return dim_company.select("company_key", "company_id", "valid_from", "valid_to")
 
 
+# A company with more than this share of a fact's rows has its rows salted
+# across shuffle partitions in the point-in-time join.
+HOT_COMPANY_SHARE = 0.02
+
+
 def build_fact_review(silver: Silver, dim_company: DataFrame, dim_channel: DataFrame) -> DataFrame:
     """Each Silver review with the company version valid on its day; review_key in event_id order.
 
@@ -94,7 +99,8 @@ def build_fact_review(silver: Silver, dim_company: DataFrame, dim_channel: DataF
     an empty interval), so at most one version matches and no pick is needed.
     """
     reviews = silver.reviews.withColumn("_day", F.col("review_date").cast("date"))
-    matched = point_in_time_join(reviews, _company_versions(dim_company), "company_id", "_day", ["company_key"])
+    matched = point_in_time_join(reviews, _company_versions(dim_company), "company_id", "_day", ["company_key"],
+                                 hot_share=HOT_COMPANY_SHARE)
     with_channel = lookup_join(matched, dim_channel, "channel", "channel_name", ["channel_key"])
     fact = with_channel.select(
         "event_id",
@@ -109,7 +115,8 @@ def build_fact_review(silver: Silver, dim_company: DataFrame, dim_channel: DataF
 def build_fact_policy_premium(silver: Silver, dim_company: DataFrame, dim_status: DataFrame) -> DataFrame:
     """Each Silver policy with the company version valid at its start day; no surrogate key."""
     policies = silver.policies.withColumn("_day", F.col("start_date").cast("date"))
-    matched = point_in_time_join(policies, _company_versions(dim_company), "company_id", "_day", ["company_key"])
+    matched = point_in_time_join(policies, _company_versions(dim_company), "company_id", "_day", ["company_key"],
+                                 hot_share=HOT_COMPANY_SHARE)
     with_status = lookup_join(matched, dim_status, "status", "status", ["status_key"])
     return with_status.select(
         "policy_id",

@@ -20,3 +20,27 @@ def test_gold_is_partition_independent(spark, data_dir):
             assert ok, (name, msg)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_salted_point_in_time_join_matches_plain_join(spark):
+    import datetime as dt
+
+    from stratum.operators.joins import point_in_time_join
+
+    d = dt.date
+    # Made-up events: company A is hot (most rows), B is ordinary, Z has no version.
+    events = spark.createDataFrame(
+        [(f"e{i}", "A", d(2025, 1, 1 + i % 28)) for i in range(300)]
+        + [("b1", "B", d(2025, 3, 1)), ("b2", "B", d(2024, 1, 1)), ("z1", "Z", d(2025, 1, 5))],
+        "event_id string, company_id string, day date",
+    )
+    versions = spark.createDataFrame(
+        [(1, "A", d(2025, 1, 1), d(2025, 1, 10)), (2, "A", d(2025, 1, 11), None), (3, "B", d(2025, 1, 1), None)],
+        "company_key int, company_id string, valid_from date, valid_to date",
+    )
+    plain = point_in_time_join(events, versions, "company_id", "day", ["company_key"]).collect()
+    salted = point_in_time_join(events, versions, "company_id", "day", ["company_key"], hot_share=0.1,
+                                salt_buckets=7)
+    assert "_salt" not in salted.columns
+    assert sorted(plain) == sorted(salted.collect())
+    assert len(plain) == 301
