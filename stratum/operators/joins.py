@@ -53,8 +53,8 @@ def point_in_time_join(
         spark = events.sparkSession
         buckets = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         counts = events.groupBy(key).count()
-        total = events.count()
-        hot = [r[0] for r in counts.where(F.col("count") > total * hot_share).select(key).collect()]
+        total = counts.agg(F.sum("count")).scalar()
+        hot = [r[0] for r in counts.where(F.col("count") > total * F.lit(hot_share)).select(key).collect()]
         if hot:
             is_hot = F.col(key).isin(*hot)
             events = events.withColumn(

@@ -74,11 +74,3 @@ class Feeds:
     @property
     def bronze_companies(self) -> DataFrame:
         return parse_company_lines(self.company_lines)
-
-    def where_landed(self, condition) -> "Feeds":
-        """The feeds restricted to rows whose ``landed_at`` satisfies a condition."""
-        return Feeds(
-            self.company_lines.where(condition),
-            self.review_feed.where(condition),
-            self.policy_feed.where(condition),
-        )
