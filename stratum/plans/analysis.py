@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import half_up_mean_2, week_start
+from stratum.operators.ranking import rank_within
 from stratum.plans.gold import Gold
 
 
@@ -168,7 +169,8 @@ def _company_totals(gold: Gold) -> DataFrame:
 def company_rating_rank_in_industry(gold: Gold, min_reviews: int = 5) -> DataFrame:
     """Companies with at least ``min_reviews`` reviews ranked by exact mean within their current industry.
 
-    Equal means share a rank and the next rank skips (``rank``).
+    Equal means share a rank and the next rank skips.  The ranking never puts
+    a whole industry in one task (see ``rank_within``).
     """
     totals = _company_totals(gold).where(F.col("review_count") >= min_reviews)
     current = gold.dim_company.where("is_current").select("company_id", "industry")
@@ -176,8 +178,9 @@ def company_rating_rank_in_industry(gold: Gold, min_reviews: int = 5) -> DataFra
         "industry", "company_id", F.col("review_count").cast("bigint").alias("review_count"),
         _exact_mean().alias("avg_rating"),
     )
-    w = Window.partitionBy("industry").orderBy(F.col("avg_rating").desc())
-    return scored.withColumn("rank", F.rank().over(w).cast("int"))
+    return rank_within(scored, "industry", "avg_rating", "rank").select(
+        "industry", "company_id", "review_count", "avg_rating", "rank"
+    )
 
 
 def first_last_review_per_company(gold: Gold) -> DataFrame:
