@@ -29,6 +29,11 @@ from stratum.operators.cleaning import conform_domain
 from stratum.plans.silver import POLICY_STATUSES, UNKNOWN_STATUS
 
 
+def _ntz(moment: dt.datetime) -> F.Column:
+    """A wall-clock timestamp literal compared with ``landed_at`` without any time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _flag_known(rows: DataFrame, company_ids: DataFrame) -> DataFrame:
     ids = company_ids.select(F.col("company_id").alias("_cid")).distinct()
     return rows.join(ids, rows["company_id"] == ids["_cid"], "left").withColumn("_known", F.col("_cid").isNotNull()).drop("_cid")
@@ -71,8 +76,8 @@ def merge_silver_reviews(spark: SparkSession, review_feed: DataFrame, company_id
                          cutoff: dt.datetime) -> DataFrame:
     """Build Silver reviews from rows landed before ``cutoff``, then merge the later rows in."""
     table = review_table(spark, path)
-    table.merge(review_changes(review_feed.where(F.col("landed_at") < F.lit(cutoff)), company_ids))
-    table.merge(review_changes(review_feed.where(F.col("landed_at") >= F.lit(cutoff)), company_ids))
+    table.merge(review_changes(review_feed.where(F.col("landed_at") < _ntz(cutoff)), company_ids))
+    table.merge(review_changes(review_feed.where(F.col("landed_at") >= _ntz(cutoff)), company_ids))
     return silver_review_view(table.read())
 
 
@@ -84,8 +89,8 @@ def append_company_snapshots(spark: SparkSession, bronze_companies: DataFrame, p
     stored row keeps the greatest ``line_no``.  Rerunning a batch adds nothing.
     """
     table = LatestByKey(spark, path, COMPANY_COLUMNS, "line_no")
-    table.merge(clean_companies(bronze_companies.where(F.col("landed_at") < F.lit(cutoff))))
-    table.merge(clean_companies(bronze_companies.where(F.col("landed_at") >= F.lit(cutoff))))
+    table.merge(clean_companies(bronze_companies.where(F.col("landed_at") < _ntz(cutoff))))
+    table.merge(clean_companies(bronze_companies.where(F.col("landed_at") >= _ntz(cutoff))))
     return table.read().select(*COMPANY_COLUMNS, "line_no")
 
 

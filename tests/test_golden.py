@@ -73,3 +73,25 @@ def test_marts(spark, wh):
     m2 = [tuple(r) for r in marts.premium_sum_by_city_month(spark, wh.gold).collect()]
     assert m2 == [("Oslo", 2025, 1, 150.35, 2), ("Lund", 2025, 2, 70.0, 1)]
     assert marts.top_companies_by_rating_last_90_days(spark, wh.gold).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, wh):
+    import datetime as dt
+
+    from stratum.plans import incremental
+
+    expected = {name: sorted(df.collect()) for name, df in wh.gold.tables().items()}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = Warehouse(feeds(spark, GOLDEN_COMPANIES, GOLDEN_REVIEWS, GOLDEN_POLICIES))
+        for name, df in other.gold.tables().items():
+            assert sorted(df.collect()) == expected[name], name
+        from stratum.session import scratch_path
+
+        merged = incremental.merge_silver_reviews(
+            spark, other.feeds.review_feed, other.silver.companies.select("company_id"),
+            scratch_path(spark, "tz-merge"), dt.datetime(2026, 1, 20, 12, 0, 0),
+        )
+        assert sorted(merged.collect()) == sorted(other.silver.reviews.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
