@@ -33,7 +33,10 @@ def scd2_versions(
 
     Output: key, tracked..., valid_from, valid_to, is_current, _ts, _seq
     (``_ts``/``_seq`` give the snapshot order for numbering the versions).
-    The lag, filter and lead share one shuffle and one sort on ``key``.
+    The same-day collapse is a partially aggregated group-by, so a key
+    re-sending the same snapshot very many times reaches the window as at most
+    one row per distinct (day, values); the lag, filter and lead then share one
+    shuffle and one sort on ``key``.
     """
     daily = snapshots.groupBy(F.col(key), F.col(effective).cast("date").alias("_day"), *tracked).agg(
         F.max(F.struct(F.col(effective).alias("ts"), F.col(order_col).alias("seq"))).alias("_pos")

@@ -64,9 +64,10 @@ def orphan_company_ids(feeds: Feeds, silver_companies: DataFrame) -> DataFrame:
 
 def duplicate_event_report(review_feed: DataFrame) -> DataFrame:
     """Events on two or more distinct lines, with whether their stripped raw ratings disagree."""
+    # Rows repeated under one line_no are identical copies: a hash distinct keeps one.
     lines = review_feed.select(
         "line_no", strip_text("event_id").alias("event_id"), strip_text("rating").alias("rating")
-    ).where(F.col("event_id").isNotNull()).dropDuplicates(["line_no"])
+    ).where(F.col("event_id").isNotNull()).distinct()
     per_event = lines.groupBy("event_id").agg(
         F.count("*").cast("bigint").alias("copies"),
         F.min("line_no").alias("first_line_no"),
@@ -83,7 +84,7 @@ def duplicate_event_report(review_feed: DataFrame) -> DataFrame:
 
 def late_arrivals(review_feed: DataFrame, late_hours: int = 48) -> DataFrame:
     """Per landing date: rows with a parseable review date, rows landing over ``late_hours`` late, largest delay in days."""
-    rows = review_feed.dropDuplicates(["line_no"]).select(
+    rows = review_feed.select("line_no", "landed_at", "review_date").distinct().select(
         "landed_at", parse_utc_timestamp("review_date").alias("_reviewed")
     ).where(F.col("_reviewed").isNotNull())
     delay_s = F.timestamp_diff("MICROSECOND", F.col("_reviewed"), F.col("landed_at")) / 1_000_000
@@ -105,7 +106,7 @@ def channel_normalization_map(review_feed: DataFrame) -> DataFrame:
 def late_policy_arrivals(policy_feed: DataFrame, late_days: int = 5) -> DataFrame:
     """Per landing date: policy rows with a parseable start, rows landing over ``late_days`` after
     their start, and the largest delay in whole days."""
-    rows = policy_feed.dropDuplicates(["line_no"]).select(
+    rows = policy_feed.select("line_no", "landed_at", "start_date").distinct().select(
         "landed_at", parse_utc_timestamp("start_date").alias("_start")
     ).where(F.col("_start").isNotNull())
     delay_s = F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("landed_at")) / 1_000_000
@@ -128,7 +129,7 @@ def policy_status_transitions(policy_feed: DataFrame) -> DataFrame:
         "line_no",
         strip_text("policy_id").alias("policy_id"),
         conform_domain(F.lower(strip_text("status")), POLICY_STATUSES, UNKNOWN_STATUS).alias("status"),
-    ).where(F.col("policy_id").isNotNull()).dropDuplicates(["line_no"])
+    ).where(F.col("policy_id").isNotNull()).distinct()
     per_policy = lines.groupBy("policy_id").agg(
         F.count("*").alias("copies"),
         F.min_by("status", "line_no").alias("first_status"),
