@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.operators.quality import enforce
 from stratum.operators.sampling import sample_exact as draw_exact
@@ -114,15 +115,20 @@ def append_company_snapshots(spark: SparkSession, folder: str,
     )
 
 
-def incremental_scd2_merge(spark: SparkSession, folder: str, period: str = "month") -> DataFrame:
+def incremental_scd2_merge(spark: SparkSession, folder: str, period: str = "quarter") -> DataFrame:
     """The company dimension maintained by merging each landing period's snapshots.
 
-    Production runs merge every landing day; replaying a whole feed here
-    merges one calendar month of landings at a time.
+    Production runs merge every landing day (``period="day"``); replaying a
+    whole feed history here merges one calendar quarter of landings at a time,
+    which exercises late snapshots and key reuse across merges at a fraction
+    of the job count.
     """
     w = warehouse(spark, folder)
+    # The backdating floor is one date; fixing it once spares every merge a scan of the facts.
+    floor = spark.range(1).select(backdate_floor(w.silver).alias("f")).first()["f"]
     return scd2_merge.incremental_scd2_merge(
-        spark, w.bronze_companies, scratch_path(spark, "company-dimension"), backdate_floor(w.silver), period
+        spark, w.bronze_companies, scratch_path(spark, "company-dimension"),
+        F.lit(floor) if floor is not None else None, period,
     )
 
 

@@ -44,6 +44,7 @@ class CompanyDimension:
         self.buckets = buckets
         self.snapshots = LatestByKey(spark, f"{path}/snapshots", COMPANY_COLUMNS, "line_no", buckets,
                                      bucket_by=["company_id"])
+        self._top_key: int | None = None
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col("company_id")), F.lit(self.buckets)).cast("int")
@@ -57,8 +58,8 @@ class CompanyDimension:
     def merge(self, bronze_batch: DataFrame) -> None:
         """Merge one landing batch of Bronze company lines."""
         batch = clean_companies(bronze_batch)
-        self.snapshots.merge(batch)
-        touched = sorted(r[0] for r in batch.select(self._bucket().alias("b")).distinct().collect())
+        # The snapshot history is bucketed by company id exactly like the dimension.
+        touched = self.snapshots.merge(batch)
         if not touched:
             return
         companies = batch.select("company_id").distinct()
@@ -73,7 +74,9 @@ class CompanyDimension:
             old_keys = in_buckets.select(*match, "company_key")
             kept = versions.join(old_keys, match, "left")
             stored_rest = in_buckets.join(companies, "company_id", "left_anti")
-            top = stored.agg(F.max("company_key")).first()[0] or 0
+            if self._top_key is None:
+                self._top_key = stored.agg(F.max("company_key")).first()[0] or 0
+            top = self._top_key
         fresh = dense_keys(kept.where(F.col("company_key").isNull()).drop("company_key"),
                            ["company_id", "valid_from", "_ts", "_seq"], "_new_key")
         assigned = kept.where(F.col("company_key").isNotNull()).unionByName(
@@ -84,6 +87,7 @@ class CompanyDimension:
             rows = rows.unionByName(stored_rest.select(*DIM_COLUMNS, BUCKET))
         staged = scratch_path(self.spark, "dimension-merge")
         rows.write.mode("errorifexists").parquet(staged)
+        self._top_key = self.spark.read.parquet(staged).agg(F.max("company_key")).first()[0] or top
         (
             self.spark.read.parquet(staged).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
