@@ -8,6 +8,7 @@ pivot columns.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -87,6 +88,41 @@ def filter_domains(avg_rating_by_industry: DataFrame, premium_sum_by_city_month:
     return industries.unionByName(cities).unionByName(largest)
 
 
+def _plain_number(c: F.Column) -> F.Column:
+    """A double as the shortest text that reads back to it, written without an exponent.
+
+    Spark's own text is the shortest round-trip form but switches to exponent
+    notation from 1e7 up; between 1e-4 and 1e16 it is rewritten positionally
+    (12345678.9, not 1.23456789E7), keeping one decimal for whole numbers.
+    """
+    text = c.cast("string")
+    plain = F.regexp_replace(F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    positional = (F.abs(c) >= 1e-4) & (F.abs(c) < 1e16)
+    # Outside that range keep the exponent, spelled 1e+20 / 1.5e-07.
+    exp = F.regexp_replace(text, r"\.0E", "E")
+    exp = F.regexp_replace(exp, r"E(-?)([0-9])$", "E$10$2")
+    exp = F.regexp_replace(F.regexp_replace(exp, r"E([0-9])", "e+$1"), "E-", "e-")
+    return (
+        F.when(c.isNull(), F.lit("null"))
+        .when(positional & text.contains("E"), plain)
+        .when(text.contains("E"), exp)
+        .otherwise(text)
+    )
+
+
+def row_json(df: DataFrame) -> F.Column:
+    """The row as a compact JSON object: column names as keys in order, null as null."""
+    parts = []
+    for field in df.schema.fields:
+        col = F.col(field.name)
+        if field.dataType.typeName() in ("double", "float"):
+            parts.append(F.concat(F.lit(json.dumps(field.name) + ":"), _plain_number(col.cast("double"))))
+        else:
+            one = F.to_json(F.struct(col.alias(field.name)), {"ignoreNullFields": "false"})
+            parts.append(F.regexp_extract(one, r"^\{(.*)\}$", 1))
+    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+
+
 def mart_summary(spark: SparkSession, marts: dict[str, DataFrame], head: int = 10) -> DataFrame:
     """Per mart: row_count and its first ``head`` rows (position, compact JSON) in mart order.
 
@@ -102,7 +138,7 @@ def mart_summary(spark: SparkSession, marts: dict[str, DataFrame], head: int = 1
             F.lit(name).alias("mart"),
             count.alias("row_count"),
             w.cast("int").alias("position"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"),
+            row_json(df).alias("row_json"),
         )
         empty = spark.range(1).select(
             F.lit(name).alias("mart"), count.alias("row_count"),

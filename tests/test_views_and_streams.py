@@ -68,3 +68,16 @@ def test_stream_counts_drop_rows_behind_the_watermark(spark, data_dir):
     total = table.read().agg(F.sum("review_count")).first()[0]
     rows = normalize_reviews(feed).where("event_id is not null and review_date is not null and channel is not null")
     assert 0 < total < rows.count()
+
+
+def test_row_json_matches_compact_python_json(spark):
+    from stratum.plans.views import row_json
+
+    # Made-up rows covering quoting, nulls, large and tiny magnitudes.
+    rows = [("a\"b", 12345678.9, 3, None), ("x", 70.0, None, 4.5), (None, 1e20, 1, 0.0001),
+            ("é", 0.5, 2, 123456789012.25), ("q", 1e-7, 5, -2.5e7)]
+    df = spark.createDataFrame(rows, "s string, d double, n bigint, e double")
+    got = [r.j for r in df.select(row_json(df).alias("j")).collect()]
+    want = [json.dumps({"s": s, "d": d, "n": n, "e": e}, separators=(",", ":"), ensure_ascii=False)
+            for s, d, n, e in rows]
+    assert got == want
