@@ -26,3 +26,20 @@ def test_feed_scan_prunes_columns(spark, data_dir):
     df = channel_normalization_map(Feeds.from_parquet(spark, str(data_dir / "sf0.001")).review_feed)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<channel:string>" in plan
+
+
+def test_hot_companies_are_salted_in_the_fact_join(spark, data_dir):
+    from stratum.plans import gold
+    from stratum.plans.warehouse import Warehouse
+    from stratum.sources.feeds import Feeds
+
+    wh = Warehouse(Feeds.from_parquet(spark, str(data_dir / "sf0.01")))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = gold.build_fact_policy_premium(wh.silver, wh.gold.dim_company, wh.gold.dim_policy_status)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "_salt" in plan and "_v_salt" in plan
+    assert "CartesianProduct" not in plan
