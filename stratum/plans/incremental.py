@@ -14,19 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.operators.cleaning import conform_domain
 from stratum.operators.upsert import LatestByKey
 from stratum.plans.silver import (
     COMPANY_COLUMNS,
     POLICY_COLUMNS,
-    REVIEW_COLUMNS,
-    _valid_policy,
-    _valid_review,
+    POLICY_STATUSES,
+    UNKNOWN_STATUS,
+    valid_policy,
+    valid_review,
     clean_companies,
     normalize_policies,
     normalize_reviews,
 )
-from stratum.operators.cleaning import conform_domain
-from stratum.plans.silver import POLICY_STATUSES, UNKNOWN_STATUS
 
 
 def _ntz(moment: dt.datetime) -> F.Column:
@@ -43,7 +43,7 @@ def review_changes(feed_rows: DataFrame, company_ids: DataFrame) -> DataFrame:
     """Normalised review rows with ``_valid``: the per-row part of Silver reviews."""
     rows = normalize_reviews(feed_rows).where(F.col("event_id").isNotNull())
     flagged = _flag_known(rows, company_ids)
-    return flagged.withColumn("_valid", _valid_review() & F.col("_known")).drop("_known")
+    return flagged.withColumn("_valid", valid_review() & F.col("_known")).drop("_known")
 
 
 def policy_changes(feed_rows: DataFrame, company_ids: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def policy_changes(feed_rows: DataFrame, company_ids: DataFrame) -> DataFrame:
     rows = normalize_policies(feed_rows).where(F.col("policy_id").isNotNull())
     rows = rows.withColumn("status", conform_domain("status", POLICY_STATUSES, UNKNOWN_STATUS))
     flagged = _flag_known(rows, company_ids)
-    return flagged.withColumn("_valid", _valid_policy() & F.col("_known")).drop("_known")
+    return flagged.withColumn("_valid", valid_policy() & F.col("_known")).drop("_known")
 
 
 def silver_review_view(stored: DataFrame) -> DataFrame:
@@ -92,16 +92,3 @@ def append_company_snapshots(spark: SparkSession, bronze_companies: DataFrame, p
     table.merge(clean_companies(bronze_companies.where(F.col("landed_at") < _ntz(cutoff))))
     table.merge(clean_companies(bronze_companies.where(F.col("landed_at") >= _ntz(cutoff))))
     return table.read().select(*COMPANY_COLUMNS, "line_no")
-
-
-__all__ = [
-    "REVIEW_COLUMNS",
-    "append_company_snapshots",
-    "merge_silver_reviews",
-    "policy_changes",
-    "policy_table",
-    "review_changes",
-    "review_table",
-    "silver_policy_view",
-    "silver_review_view",
-]

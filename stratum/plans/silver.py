@@ -99,7 +99,7 @@ def normalize_reviews(feed: DataFrame) -> DataFrame:
     return _review_fields(_review_ids(feed))
 
 
-def _valid_review() -> F.Column:
+def valid_review() -> F.Column:
     present = F.col("company_id").isNotNull() & F.col("rating").isNotNull()
     present = present & F.col("review_date").isNotNull() & F.col("channel").isNotNull()
     return present & F.col("rating").between(1, 5)
@@ -118,7 +118,7 @@ def latest_reviews(feed: DataFrame) -> DataFrame:
 
 def validate_reviews(latest: DataFrame, company_ids: DataFrame) -> DataFrame:
     """Validate last copies: all fields present, rating 1..5, company known; rating truncated."""
-    valid = require_parent(latest.where(_valid_review()), company_ids, "company_id")
+    valid = require_parent(latest.where(valid_review()), company_ids, "company_id")
     return valid.select(
         "event_id", "company_id", F.col("rating").cast("tinyint").alias("rating"), "review_date", "channel"
     )
@@ -207,7 +207,7 @@ def normalize_policies(feed: DataFrame) -> DataFrame:
     return _policy_fields(_policy_ids(feed))
 
 
-def _valid_policy() -> F.Column:
+def valid_policy() -> F.Column:
     present = F.col("company_id").isNotNull() & F.col("premium_amount").isNotNull() & F.col("start_date").isNotNull()
     return present & (F.col("premium_amount") > 0)
 
@@ -220,7 +220,7 @@ def latest_policies(feed: DataFrame) -> DataFrame:
 
 
 def validate_policies(latest: DataFrame, company_ids: DataFrame) -> DataFrame:
-    valid = require_parent(latest.where(_valid_policy()), company_ids, "company_id")
+    valid = require_parent(latest.where(valid_policy()), company_ids, "company_id")
     return valid.select(*POLICY_COLUMNS)
 
 
