@@ -32,7 +32,8 @@ def feeds(spark, companies, reviews, policies) -> Feeds:
     return Feeds(company_lines(spark, companies), review_feed(spark, reviews), policy_feed(spark, policies))
 
 
-# A small worked example exercising feed order, SCD2 edge cases, time zones and rounding.
+# A small worked example, made up for the tests, exercising feed order, SCD2 edge cases,
+# time zones and rounding.
 GOLDEN_COMPANIES = [
     (" c000001 ", "Acme", "Retail", "Oslo", "2025-03-01"),
     ("C000001", "Acme", "Retail", "Oslo", "2025-04-01"),
