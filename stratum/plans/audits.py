@@ -12,34 +12,28 @@ from stratum.sources.feeds import COMPANY_FIELDS, POLICY_FIELDS, REVIEW_FIELDS,
 
 
 def _profile(df: DataFrame, feed: str, fields) -> DataFrame:
-    """One pass over the table: every count is an aggregate, distinct counts are exact."""
-    aggs = [F.count("*").alias("_rows")]
-    for c in fields:
-        col = F.col(c)
-        stripped = strip_text(col)
-        aggs += [
-            F.count_if(col.isNull()).alias(f"{c}__null"),
-            F.count_if(col.isNotNull() & (stripped == "")).alias(f"{c}__blank"),
-            F.count_if(col.isNotNull() & (stripped != col)).alias(f"{c}__padded"),
-            F.count_distinct(col).alias(f"{c}__distinct"),
-        ]
-    one = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__null").alias("null_count"),
-            F.col(f"{c}__blank").alias("blank_count"),
-            F.col(f"{c}__padded").alias("padded_count"),
-            F.col(f"{c}__distinct").alias("distinct_count"),
-        )
-        for c in fields
+    """Stack the fields into (column_name, value) rows and count each distinct value once.
+
+    The per-value counts aggregate partially before the shuffle, the strip
+    checks then run once per distinct value rather than once per row, and a
+    second small aggregation folds the values into one row per column.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in fields
     ]))
-    return one.select(F.col("_rows").alias("row_count"), stacked.alias("p")).select(
-        F.lit(feed).alias("feed"),
-        "p.column_name",
-        F.col("row_count").cast("bigint").alias("row_count"),
-        *[F.col(f"p.{k}").cast("bigint").alias(k) for k in ("null_count", "blank_count", "padded_count", "distinct_count")],
-    )
+    values = df.select(pairs.alias("p")).select("p.column_name", "p.value")
+    per_value = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    stripped = strip_text("value")
+    present = F.col("value").isNotNull()
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce(F.sum(F.when(present & (stripped == ""), F.col("n"))), F.lit(0)).cast("bigint").alias("blank_count"),
+        F.coalesce(F.sum(F.when(present & (stripped != F.col("value")), F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("padded_count"),
+        F.count("value").cast("bigint").alias("distinct_count"),
+    ).select(F.lit(feed).alias("feed"), "column_name", "row_count", "null_count", "blank_count", "padded_count",
+             "distinct_count")
 
 
 def bronze_profile(feeds: Feeds) -> DataFrame:
