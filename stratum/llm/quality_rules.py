@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stratum.llm.blocks import stage
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+ALL_COUNTS = (*COUNTS, "n_capitals", "n_shouts", "n_digits")
 # What the learned rules look at, as shares, so that a rule means the same for short and long texts.
 TRAITS = {
     "symbols_per_word": "n_symbols / n_words",
@@ -40,8 +41,9 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     sequence that the text holds twice or more.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return (
-        docs.drop(*COUNTS, "n_capitals", "n_shouts", "n_digits")
+    docs = docs.drop(*ALL_COUNTS)
+    counted = (
+        docs
         .withColumn("_text", text)
         .withColumn("_words", F.expr(r"filter(split(_text, '[ \\t-\\r]'), w -> w != '')"))
         .withColumn("_lines", F.expr(f"filter(split(_text, '\\n'), l -> btrim(l, {BLANKS}) != '')"))
@@ -58,8 +60,9 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .withColumn("n_capitals", F.expr("bigint(regexp_count(_text, '[A-Z]'))"))
         .withColumn("n_shouts", F.expr("bigint(regexp_count(_text, '!'))"))
         .withColumn("n_digits", F.expr("bigint(regexp_count(_text, '[0-9]'))"))
-        .drop("_text", "_words", "_lines", "_triples", "_again")
     )
+    # Filters on the counts stay above inline(); pushed below, they would repeat the work many times over.
+    return counted.select(*docs.columns, F.inline(F.array(F.struct(*ALL_COUNTS))))
 
 
 def trait(name: str) -> Column:
