@@ -66,7 +66,7 @@ class Remembered(dict):
     Of at most ``2 * room`` values, those not asked for lately go first; very long keys aren't kept.
     """
 
-    def __init__(self, work: Callable[[str], bytes], room: int = 400_000, longest: int = 64):
+    def __init__(self, work: Callable[[str], bytes], room: int = 250_000, longest: int = 64):
         super().__init__()
         self.work, self.room, self.longest, self.older = work, room, longest, {}
 

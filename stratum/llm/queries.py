@@ -61,7 +61,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings with a cosine of 0.9 or more: links and components."""
-    return link_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return link_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding")).drop("embedding")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
