@@ -34,10 +34,18 @@ def half_up_mean_2(total: "Column | str", count: "Column | str") -> Column:
     return F.when(n > 0, ((a - a % b) / b) / F.lit(100.0))
 
 
-def decimal_sum_2(c: "Column | str") -> Column:
-    """Aggregate: exact decimal sum of a double column, rounded half up to two decimals.
+EXACT = "decimal(38,12)"
+EXACT_BELOW = 1e25
 
-    Summing in ``decimal(24, 6)`` makes the total independent of partitioning and
-    summation order; the one rounding happens at the end.
+
+def totals(c: "Column | str") -> tuple[Column, Column]:
+    """Aggregates: the exact decimal sum of a column of amounts, and its sum as a double.
+
+    Both can be summed again, after a first aggregation, by another call for each.
     """
-    return F.round(F.sum(as_col(c).cast("decimal(24,6)")), 2).cast("double")
+    return F.try_sum(as_col(c).try_cast(EXACT)), F.sum(as_col(c).cast("double"))
+
+
+def rounded_total(exact: "Column | str", rough: "Column | str") -> Column:
+    """A total rounded half up to two decimals once; beyond what exact sums can hold, the double sum."""
+    return F.when(as_col(rough) < EXACT_BELOW, F.round(as_col(exact), 2).cast("double")).otherwise(as_col(rough))

@@ -19,9 +19,10 @@ from stratum.operators.sampling import sample_exact as draw_exact
 from stratum.plans import analysis, audits, checks, incremental, landing, marts, refresh, silver, views
 from stratum.plans import scd2_merge
 from stratum.plans.gold import backdate_floor, quality_gate
-from stratum.plans.warehouse import warehouse
+from stratum.plans.warehouse import stage, warehouse
 from stratum.session import scratch_path
 from stratum.sources.feeds import Feeds
+from stratum.sources.files import write_csv
 
 
 def _gold(spark: SparkSession, folder: str):
@@ -76,19 +77,19 @@ def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Company lines that do not survive into Silver, with the reason."""
     w = warehouse(spark, folder)
-    return silver.rejected_companies(w.bronze_companies, w.silver.companies)
+    return stage(silver.rejected_companies(w.bronze_companies, w.silver.companies), "quarantine-companies")
 
 
 def rejected_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Review lines that do not become Silver reviews, with the reason."""
     w = warehouse(spark, folder)
-    return silver.rejected_reviews(w.feeds.review_feed, w.silver.companies)
+    return stage(silver.rejected_reviews(w.feeds.review_feed, w.silver.companies), "quarantine-reviews")
 
 
 def rejected_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Policy lines that do not become Silver policies, with the reason."""
     w = warehouse(spark, folder)
-    return silver.rejected_policies(w.feeds.policy_feed, w.silver.companies)
+    return stage(silver.rejected_policies(w.feeds.policy_feed, w.silver.companies), "quarantine-policies")
 
 
 def sample_exact(spark: SparkSession, folder: str, n: int = 1000, seed: int = 7) -> DataFrame:
@@ -115,20 +116,14 @@ def append_company_snapshots(spark: SparkSession, folder: str,
     )
 
 
-def incremental_scd2_merge(spark: SparkSession, folder: str, period: str = "quarter") -> DataFrame:
-    """The company dimension maintained by merging each landing period's snapshots.
-
-    Production runs merge every landing day (``period="day"``); replaying a
-    whole feed history here merges one calendar quarter of landings at a time,
-    which exercises late snapshots and key reuse across merges at a fraction
-    of the job count.
-    """
+def incremental_scd2_merge(spark: SparkSession, folder: str, since: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """The company dimension built from what landed before ``since``, with every later landing day merged in."""
     w = warehouse(spark, folder)
     # The backdating floor is one date; fixing it once spares every merge a scan of the facts.
     floor = spark.range(1).select(backdate_floor(w.silver).alias("f")).first()["f"]
     return scd2_merge.incremental_scd2_merge(
         spark, w.bronze_companies, scratch_path(spark, "company-dimension"),
-        F.lit(floor) if floor is not None else None, period,
+        F.lit(floor) if floor is not None else None, since=since,
     )
 
 
@@ -245,8 +240,10 @@ def premium_timeseries_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_companies_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Top companies with at least ten recent reviews."""
-    return views.top_companies_view(top_companies_by_rating_last_90_days(spark, folder))
+    """Top companies with at least ten recent reviews, also stored as a headed CSV for download."""
+    view = views.top_companies_view(top_companies_by_rating_last_90_days(spark, folder))
+    write_csv(view, scratch_path(spark, "top-companies-csv"))
+    return view
 
 
 def kpi_tiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ same files and yields the same numbers.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -21,6 +22,11 @@ from pyspark.sql import functions as F
 from stratum.session import scratch_path
 
 
+def file_number(name: str) -> int:
+    """The number of the task that wrote a staged file; as text, part-100000 would come before part-99999."""
+    return int(re.match(r"part-(\d+)", name)[1])
+
+
 def dense_keys(
     df: DataFrame,
     order_by: Sequence[str],
@@ -45,7 +51,7 @@ def dense_keys(
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    counts = sorted((r["_file"], r["count"]) for r in located.groupBy("_file").count().collect())
+    counts = sorted(((r["_file"], r["count"]) for r in located.groupBy("_file").count().collect()), key=lambda r: file_number(r[0]))
     starts = [0, *accumulate(c for _, c in counts)][:-1] if counts else []
     offsets = spark.createDataFrame(
         [(f, s) for (f, _), s in zip(counts, starts)], "_file string, _offset bigint"

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.operators.keys import file_number
 from stratum.session import scratch_path
 
 
@@ -45,7 +46,7 @@ def rank_within(df: DataFrame, group: str, value: str, rank_col: str = "rank",
         F.sum(F.when(F.col(group) == F.col("last"), F.col("_n"))).alias("last_n"),
     )
     carries, running_group, running = [], None, 0
-    for r in sorted(edge.collect(), key=lambda r: r["_file"]):
+    for r in sorted(edge.collect(), key=lambda r: file_number(r["_file"])):
         carry = running if r["first"] == running_group else 0
         carries.append((r["_file"], carry))
         if r["first"] == r["last"]:

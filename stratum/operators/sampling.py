@@ -13,21 +13,17 @@ from stratum.operators.keys import dense_keys
 _UNIT = float(2**53)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, key_cols: Sequence[str], top_k_limit: int = 100_000) -> DataFrame:
+def sample_exact(df: DataFrame, n: int, seed: int, key_cols: Sequence[str]) -> DataFrame:
     """Exactly min(n, rows) distinct rows, chosen by a seeded hash of ``key_cols``.
 
     The choice depends only on the rows' keys and the seed, never on
-    partitioning.  Up to ``top_k_limit`` rows the n smallest hashes are taken by
-    a distributed top-k (each partition keeps its own n first).  Larger draws
-    keep rows under a hash threshold sized from the row count and number the
-    candidates in hash order, so no task ever holds the whole sample.
+    partitioning.  Rows under a hash threshold sized from the row count are kept
+    and numbered in hash order, so no task ever holds the whole sample.
     """
     keys = [F.col(c) for c in key_cols]
-    # A uniform 53-bit rank per row; both paths keep the smallest ranks.
+    # A uniform 53-bit rank per row; the smallest ranks are kept.
     h = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(2**53))
     hashed = df.withColumn("_h", h)
-    if n <= top_k_limit:
-        return hashed.orderBy("_h", *key_cols).limit(n).drop("_h")
     total = df.count()
     if n >= total:
         return df

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions import half_up_mean_2, week_start
+from stratum.functions import half_up_mean_2, rounded_total, totals, week_start
 from stratum.operators.ranking import rank_within
 from stratum.plans.gold import Gold
 
@@ -120,13 +120,18 @@ def channel_mix_by_industry_month(gold: Gold) -> DataFrame:
     )
 
 
+def _premium_totals() -> list[F.Column]:
+    exact, rough = totals("premium_amount")
+    return [exact.alias("_sum"), rough.alias("_rough")]
+
+
 def premium_by_status_month(gold: Gold) -> DataFrame:
     """Per policy status and start month: exact premium sum rounded half up, and policy count."""
     per_key = gold.fact_policy_premium.groupBy("status_key", _month_of().alias("_ym")).agg(
-        F.sum(F.col("premium_amount").cast("decimal(24,6)")).alias("_sum"), F.count("*").alias("n")
+        *_premium_totals(), F.count("*").alias("n")
     )
     return per_key.join(gold.dim_policy_status, "status_key").select(
-        "status", *_year_month(), F.round("_sum", 2).cast("double").alias("premium_sum"),
+        "status", *_year_month(), rounded_total("_sum", "_rough").alias("premium_sum"),
         F.col("n").cast("bigint").alias("policy_count"),
     )
 
@@ -143,15 +148,15 @@ def policy_status_mix_by_industry(gold: Gold) -> DataFrame:
 def premium_share_by_city(gold: Gold) -> DataFrame:
     """Per city at policy start: policy_count, rounded premium sum and share of all premiums."""
     per_key = gold.fact_policy_premium.groupBy("company_key").agg(
-        F.sum(F.col("premium_amount").cast("decimal(24,6)")).alias("_sum"), F.count("*").alias("n")
+        *_premium_totals(), F.count("*").alias("n")
     )
     per_city = per_key.join(_versions(gold, "city"), "company_key").groupBy("city").agg(
-        F.sum("_sum").alias("_sum"), F.sum("n").cast("bigint").alias("policy_count")
+        F.try_sum("_sum").alias("_sum"), F.sum("_rough").alias("_rough"), F.sum("n").cast("bigint").alias("policy_count")
     )
-    total = per_city.agg(F.sum("_sum")).scalar()
+    total = per_city.agg(F.sum("_rough")).scalar()
     return per_city.select(
-        "city", "policy_count", F.round("_sum", 2).cast("double").alias("premium_sum"),
-        (F.col("_sum").cast("double") / total.cast("double")).alias("share"),
+        "city", "policy_count", rounded_total("_sum", "_rough").alias("premium_sum"),
+        (F.col("_rough") / total).alias("share"),
     )
 
 
@@ -202,10 +207,10 @@ def company_review_summary(gold: Gold) -> DataFrame:
     """Per company: current attributes with all-time review and premium totals."""
     reviews = _company_totals(gold)
     per_key = gold.fact_policy_premium.groupBy("company_key").agg(
-        F.sum(F.col("premium_amount").cast("decimal(24,6)")).alias("_sum"), F.count("*").alias("n")
+        *_premium_totals(), F.count("*").alias("n")
     )
     policies = per_key.join(_versions(gold, "company_id"), "company_key").groupBy("company_id").agg(
-        F.sum("_sum").alias("_sum"), F.sum("n").alias("policy_count")
+        F.try_sum("_sum").alias("_sum"), F.sum("_rough").alias("_rough"), F.sum("n").alias("policy_count")
     )
     current = gold.dim_company.where("is_current").select("company_id", "name", "city", "industry")
     out = current.join(reviews, "company_id", "left").join(policies, "company_id", "left")
@@ -214,7 +219,7 @@ def company_review_summary(gold: Gold) -> DataFrame:
         F.coalesce(F.col("review_count"), F.lit(0)).cast("bigint").alias("review_count"),
         half_up_mean_2("rating_sum", "review_count").alias("avg_rating"),
         F.coalesce(F.col("policy_count"), F.lit(0)).cast("bigint").alias("policy_count"),
-        F.round("_sum", 2).cast("double").alias("premium_sum"),
+        rounded_total("_sum", "_rough").alias("premium_sum"),
     )
 
 
@@ -327,7 +332,7 @@ def company_change_log(gold: Gold) -> DataFrame:
 
 def approx_distinct_companies_by_channel_month(gold: Gold, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct companies per channel and month."""
-    keys = gold.fact_review.select("company_key", "channel_key", _month_of().alias("_ym")).distinct()
+    keys = gold.fact_review.select("company_key", "channel_key", _month_of().alias("_ym"))
     joined = keys.join(_versions(gold, "company_id"), "company_key").join(gold.dim_channel, "channel_key")
     return joined.groupBy("channel_name", "_ym").agg(
         F.approx_count_distinct("company_id", rsd).cast("double").alias("companies_estimate")

@@ -35,7 +35,9 @@ def _ntz(moment: dt.datetime) -> F.Column:
 
 
 def _flag_known(rows: DataFrame, company_ids: DataFrame) -> DataFrame:
-    ids = company_ids.select(F.col("company_id").alias("_cid")).distinct()
+    # At most a million ids of seven characters: the id pattern allows no more.  Broadcast,
+    # they leave the rows of a company with very many in place.
+    ids = F.broadcast(company_ids.select(F.col("company_id").alias("_cid")).distinct())
     return rows.join(ids, rows["company_id"] == ids["_cid"], "left").withColumn("_known", F.col("_cid").isNotNull()).drop("_cid")
 
 

@@ -6,11 +6,14 @@ SELECT
     dc.city,
     dd.year,
     dd.month,
-    CAST(ROUND(SUM(v.premium_sum), 2) AS DOUBLE) AS premium_sum,
+    -- Beyond what exact sums can hold, the total is a sum of doubles.
+    CASE WHEN SUM(v.rough_sum) < 1e25 THEN CAST(ROUND(try_sum(v.premium_sum), 2) AS DOUBLE)
+         ELSE SUM(v.rough_sum) END AS premium_sum,
     SUM(v.policy_count) AS policy_count
 FROM (
     SELECT company_key, date_key,
-           SUM(CAST(premium_amount AS DECIMAL(24, 6))) AS premium_sum,
+           try_sum(TRY_CAST(premium_amount AS DECIMAL(38, 12))) AS premium_sum,
+           SUM(premium_amount) AS rough_sum,
            COUNT(*) AS policy_count
     FROM fact_policy_premium
     GROUP BY company_key, date_key

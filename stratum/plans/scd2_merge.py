@@ -7,8 +7,8 @@ only the companies it mentions:
    (``LatestByKey`` on all five fields, so a re-sent snapshot adds nothing);
 2. the versions of the mentioned companies are recomputed from their full
    history, so a snapshot that lands late is placed correctly;
-3. a recomputed version equal to a stored one (same company, start day and
-   attributes) keeps its surrogate key; new versions get keys above the
+3. a recomputed version equal to a stored one (same company and
+   attributes, opened by the same snapshot) keeps its surrogate key; new versions get keys above the
    current maximum, so keys already used by facts stay valid;
 4. only the hash buckets holding those companies are rewritten.
 
@@ -66,7 +66,8 @@ class CompanyDimension:
         history = self.snapshots.read().where(F.col(BUCKET).isin(*touched)).join(companies, "company_id", "left_semi")
         versions = scd2_versions(history, "company_id", TRACKED, "created_at", "line_no", self.floor)
         stored = self.read()
-        match = ["company_id", "valid_from", *TRACKED]
+        # The snapshot that opened a version stays the same when an older one moves its first day.
+        match = ["company_id", "_ts", *TRACKED]
         if stored is None:
             kept, stored_rest, top = versions.withColumn("company_key", F.lit(None).cast("int")), None, 0
         else:
@@ -82,9 +83,9 @@ class CompanyDimension:
         assigned = kept.where(F.col("company_key").isNotNull()).unionByName(
             fresh.withColumn("company_key", (F.col("_new_key") + top).cast("int")).drop("_new_key")
         )
-        rows = assigned.select(*DIM_COLUMNS).withColumn(BUCKET, self._bucket())
+        rows = assigned.select(*DIM_COLUMNS, "_ts").withColumn(BUCKET, self._bucket())
         if stored_rest is not None:
-            rows = rows.unionByName(stored_rest.select(*DIM_COLUMNS, BUCKET))
+            rows = rows.unionByName(stored_rest.select(*DIM_COLUMNS, "_ts", BUCKET))
         staged = scratch_path(self.spark, "dimension-merge")
         rows.write.mode("errorifexists").parquet(staged)
         self._top_key = self.spark.read.parquet(staged).agg(F.max("company_key")).first()[0] or top
@@ -102,10 +103,16 @@ def landing_batches(bronze: DataFrame, period: str = "day") -> list[dt.date]:
 
 
 def incremental_scd2_merge(spark: SparkSession, bronze: DataFrame, path: str, floor: Column | None = None,
-                           period: str = "day") -> DataFrame:
-    """Replay the company feed landing period by landing period into a maintained dimension."""
+                           period: str = "day", since: dt.date | None = None) -> DataFrame:
+    """Replay the company feed landing period by landing period into a maintained dimension.
+
+    What landed before ``since`` is loaded at once.
+    """
     dim = CompanyDimension(spark, path, floor)
     start = F.date_trunc(period, F.col("landed_at")).cast("date")
+    if since:
+        dim.merge(bronze.where(start < F.lit(since)))
+        bronze = bronze.where(start >= F.lit(since))
     for p in landing_batches(bronze, period):
         dim.merge(bronze.where(start == F.lit(p)))
     stored = dim.read()

@@ -139,8 +139,12 @@ def _tag_lines(rows: DataFrame, key: str, companies: DataFrame) -> DataFrame:
     # Lines repeated under one line_no are identical copies, so a hash distinct suffices.
     lines = rows.distinct()
     last = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("line_no").alias("_last"))
-    ids = companies.select(F.col("company_id").alias("_cid")).distinct()
-    return lines.join(last, key, "left").join(ids, F.col("company_id") == F.col("_cid"), "left")
+    # At most a million ids of seven characters: the id pattern allows no more.  Broadcast,
+    # they leave the rows of a company with very many in place.
+    ids = F.broadcast(companies.select(F.col("company_id").alias("_cid")).distinct())
+    named = lines.where(F.col(key).isNotNull()).join(last, key, "left")
+    nameless = lines.where(F.col(key).isNull()).withColumn("_last", F.lit(None).cast("bigint"))
+    return named.unionByName(nameless).join(ids, F.col("company_id") == F.col("_cid"), "left")
 
 
 def review_outcomes(feed: DataFrame, companies: DataFrame) -> DataFrame:

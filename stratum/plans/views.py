@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.functions import month_start
+from stratum.functions import month_start, rounded_total, totals
 from stratum.plans.marts import MART_ORDER
 
 
@@ -67,7 +67,7 @@ def kpi_tiles(spark: SparkSession, avg_rating_by_industry: DataFrame, premium_su
     """One row: industries shown, total premium shown (0 when none) and top companies shown."""
     industries = rating_view(avg_rating_by_industry).agg(F.count_distinct("industry").cast("bigint")).scalar()
     premium = premium_timeseries(premium_sum_by_city_month).agg(
-        F.round(F.sum(F.col("premium_sum").cast("decimal(24,6)")), 2).cast("double")
+        rounded_total(*totals("premium_sum"))
     ).scalar()
     companies = top_companies_view(top_companies, 10).agg(F.count("*").cast("bigint")).scalar()
     return spark.range(1).select(
@@ -119,7 +119,7 @@ def row_json(df: DataFrame) -> F.Column:
             parts.append(F.concat(F.lit(json.dumps(field.name) + ":"), _plain_number(col.cast("double"))))
         else:
             one = F.to_json(F.struct(col.alias(field.name)), {"ignoreNullFields": "false"})
-            parts.append(F.regexp_extract(one, r"^\{(.*)\}$", 1))
+            parts.append(F.regexp_extract(one, r"(?s)^\{(.*)\}$", 1))
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.plans.gold import Gold, Silver, build_gold
 from stratum.plans.silver import clean_companies, clean_policies, clean_reviews
@@ -56,12 +57,23 @@ class Warehouse:
         )
 
 
-_OPEN: dict[tuple[str, str], Warehouse] = {}
+_OPEN: dict[tuple, Warehouse] = {}
+
+
+def _versions(spark: SparkSession, folder: str) -> frozenset:
+    """Path, size and time of each feed file; only the listing is read."""
+    paths = [f"{folder}/{name}.parquet" for name in ("company_lines", "review_feed", "policy_feed")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return frozenset(map(tuple, files.select("path", "length", F.unix_micros("modificationTime")).collect()))
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse over the feeds stored in ``folder``, shared within one Spark application."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    """The warehouse over the feeds stored in ``folder``, shared within one Spark application.
+
+    When a feed's files change, a new one is built.
+    """
+    folder = folder.rstrip("/")
+    key = (spark.sparkContext.applicationId, folder, _versions(spark, folder))
     if key not in _OPEN:
         _OPEN[key] = Warehouse(Feeds.from_parquet(spark, folder))
     return _OPEN[key]

@@ -66,9 +66,9 @@ class Feeds:
         """Read ``company_lines``, ``review_feed`` and ``policy_feed`` Parquet tables from a folder."""
         root = folder.rstrip("/")
         return cls(
-            company_lines=spread(spark.read.parquet(f"{root}/company_lines.parquet")),
-            review_feed=spread(spark.read.parquet(f"{root}/review_feed.parquet")),
-            policy_feed=spread(spark.read.parquet(f"{root}/policy_feed.parquet")),
+            company_lines=spread(spark.read.schema(COMPANY_FEED_SCHEMA).parquet(f"{root}/company_lines.parquet")),
+            review_feed=spread(spark.read.schema(REVIEW_FEED_SCHEMA).parquet(f"{root}/review_feed.parquet")),
+            policy_feed=spread(spark.read.schema(POLICY_FEED_SCHEMA).parquet(f"{root}/policy_feed.parquet")),
         )
 
     @property

@@ -22,7 +22,7 @@ def test_sample_exact_is_exact_and_partition_independent(spark):
 
 def test_sample_exact_large_draw_path(spark):
     df = spark.createDataFrame([(f"E{i:05d}",) for i in range(3000)], "event_id string")
-    big = sample_exact(df, 1200, seed=5, key_cols=["event_id"], top_k_limit=10)
+    big = sample_exact(df, 1200, seed=5, key_cols=["event_id"])
     small = sample_exact(df, 1200, seed=5, key_cols=["event_id"])
     assert big.count() == 1200
     assert sorted(big.collect()) == sorted(small.collect())

@@ -54,7 +54,7 @@ def test_stream_counts_equal_batch_counts_without_late_rows(spark, data_dir):
                      scratch_path(spark, "count-ckpt"), delay="3650 days").awaitTermination()
     got = {(r.review_day, r.channel): r.review_count for r in table.read().collect()}
     rows = normalize_reviews(feed).where("event_id is not null and review_date is not null and channel is not null")
-    batch = rows.groupBy(F.col("review_date").cast("date").alias("d"), "channel").count().collect()
+    batch = rows.dropDuplicates(["event_id"]).groupBy(F.col("review_date").cast("date").alias("d"), "channel").count().collect()
     assert got == {(r.d, r.channel): r["count"] for r in batch}
 
 
