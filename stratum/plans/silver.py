@@ -142,9 +142,10 @@ def _tag_lines(rows: DataFrame, key: str, companies: DataFrame) -> DataFrame:
     # At most a million ids of seven characters: the id pattern allows no more.  Broadcast,
     # they leave the rows of a company with very many in place.
     ids = F.broadcast(companies.select(F.col("company_id").alias("_cid")).distinct())
-    named = lines.where(F.col(key).isNotNull()).join(last, key, "left")
-    nameless = lines.where(F.col(key).isNull()).withColumn("_last", F.lit(None).cast("bigint"))
-    return named.unionByName(nameless).join(ids, F.col("company_id") == F.col("_cid"), "left")
+    # Lines without an id match nothing; a text of their own each spreads them over the tasks.
+    match = F.coalesce(F.col(key), F.concat(F.lit("-"), F.col("line_no").cast("string")))
+    last = last.withColumnRenamed(key, "_match")
+    return lines.join(last, match == F.col("_match"), "left").drop("_match").join(ids, F.col("company_id") == F.col("_cid"), "left")
 
 
 def review_outcomes(feed: DataFrame, companies: DataFrame) -> DataFrame:
