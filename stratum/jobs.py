@@ -116,7 +116,7 @@ def append_company_snapshots(spark: SparkSession, folder: str,
     )
 
 
-def incremental_scd2_merge(spark: SparkSession, folder: str, since: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+def incremental_scd2_merge(spark: SparkSession, folder: str, since: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
     """The company dimension built from what landed before ``since``, with every later landing day merged in."""
     w = warehouse(spark, folder)
     # The backdating floor is one date; fixing it once spares every merge a scan of the facts.
