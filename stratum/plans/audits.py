@@ -25,20 +25,15 @@ def _profile(df: DataFrame, feed: str, fields) -> DataFrame:
     per_value = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     stripped = strip_text("value")
     present = F.col("value").isNotNull()
-    counts = per_value.groupBy("column_name").agg(
+    return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.coalesce(F.sum(F.when(present & (stripped == ""), F.col("n"))), F.lit(0)).cast("bigint").alias("blank_count"),
         F.coalesce(F.sum(F.when(present & (stripped != F.col("value")), F.col("n"))), F.lit(0)).cast("bigint")
         .alias("padded_count"),
         F.count("value").cast("bigint").alias("distinct_count"),
-    )
-    # A feed without rows still has a line for each field.
-    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, fields))).alias("column_name"))
-    numbers = [c for c in counts.columns if c != "column_name"]
-    return names.join(counts, "column_name", "left").select(
-        F.lit(feed).alias("feed"), "column_name", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in numbers]
-    )
+    ).select(F.lit(feed).alias("feed"), "column_name", "row_count", "null_count", "blank_count", "padded_count",
+             "distinct_count")
 
 
 def bronze_profile(feeds: Feeds) -> DataFrame:
