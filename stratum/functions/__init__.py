@@ -1,6 +1,6 @@
 """Column expressions built only from pyspark.sql.functions (JVM-side, codegen friendly)."""
 
-from stratum.functions.numbers import decimal_sum_2, half_up_mean_2, parse_number
+from stratum.functions.numbers import half_up_mean_2, parse_number, rounded_total, totals
 from stratum.functions.text import collapse_whitespace, fullmatch, strip_text, token
 from stratum.functions.timeparse import (
     calendar_week_year,
@@ -14,11 +14,12 @@ __all__ = [
     "calendar_week_year",
     "collapse_whitespace",
     "date_key",
-    "decimal_sum_2",
     "fullmatch",
     "half_up_mean_2",
     "month_start",
     "parse_number",
+    "rounded_total",
+    "totals",
     "parse_utc_timestamp",
     "strip_text",
     "token",

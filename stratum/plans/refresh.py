@@ -20,6 +20,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,9 @@ def current_run(spark: SparkSession, root: str) -> str:
     """The most recently published run below ``root``; an error when there is none."""
     try:
         markers = spark.read.option("recursiveFileLookup", True).text(f"{root}/_published")
-    except Exception as exc:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"nothing published below {root}") from exc
     latest = markers.select(F.col("_metadata.file_path").alias("path"), "value").orderBy(F.desc("path")).first()
     if latest is None:
