@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a queue of merge ranks.
 
 A pre-token starts as a linked list of bytes.  Each neighbouring pair that the
-vocabulary can merge waits in the bucket of its rank.  A tree of 64-bit words
-marks the buckets in use, so finding the next rank takes three find-first-set
+vocabulary can merge waits in the bucket of its rank.  A tree of 256-bit words
+marks the buckets in use, so finding the next rank takes two find-first-set
 steps however long the pre-token is; entries whose pair has changed since are
 skipped when they come up.  Encoding is therefore near linear in the length,
 also for pre-tokens of megabytes.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -32,6 +33,9 @@ from stratum.llm.blocks import Remembered
 # The split pattern that the 50,256-token byte vocabularies were built with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+BITS = [1 << i for i in range(256)]
+# A word of letters and the ASCII punctuation behind it: the pattern cuts between the two.
+SIMPLE = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def default_vocabulary() -> str:
@@ -44,89 +48,73 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
 
 
-class RankQueue:
-    """Positions waiting by rank; the lowest rank comes first and, within it, the leftmost position."""
-
-    def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
-        self.low, self.middle, self.top = [0] * ((ranks >> 6) + 1), [0] * ((ranks >> 12) + 1), 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        self.low[rank >> 6] |= 1 << (rank & 63)
-        self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self.top |= 1 << (rank >> 12)
-
-    def pop(self) -> tuple[int, int]:
-        high = (self.top & -self.top).bit_length() - 1
-        word = self.middle[high]
-        word = high << 6 | (word & -word).bit_length() - 1
-        bits = self.low[word]
-        rank = word << 6 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.low[word] = bits & bits - 1
-            if not self.low[word]:
-                self.middle[high] &= self.middle[high] - 1
-                if not self.middle[high]:
-                    self.top &= self.top - 1
-        return rank, position
-
-
 class ByteBpe:
     """Encodes text to ids, each little-endian unsigned 32-bit."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks, self.pattern = ranks, regex.compile(pattern)
-        self.queue = RankQueue(max(ranks.values()) + 1)
-        self.pieces = Remembered(lambda piece: np.array(self.merge(piece.encode()), "<u4").tobytes())
-        self.words = Remembered(lambda word: self._split(f" {word}"))
+        self.rank_words = [0] * ((max(ranks.values()) >> 8) + 1)
+        self.pieces = Remembered(lambda piece: np.array(self.merge(piece.encode()), "<u4").tobytes(), room=400_000)
+        self.words = Remembered(self._word, room=100_000)
         # Between words with one space, the pattern always cuts before the space.
         self.plain = pattern == PATTERN
         self.odd_spaces = regex.compile(r"\s (?:\s|\Z)")
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token: merges by ascending rank, leftmost first."""
-        ranks, queue = self.ranks, self.queue
+        ranks = self.ranks
         if piece in ranks:
             return [ranks[piece]]
         n = len(piece)
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-        waits = [ranks.get(piece[i : i + 2], -1) for i in range(n - 1)] + [-1]
-        for i, rank in enumerate(waits):
-            if rank >= 0:
-                queue.push(rank, i)
-        while queue.top:
-            rank, i = queue.pop()
-            if waits[i] != rank:
-                continue  # the pair has changed since
-            j = after[i]
+        after, before, waits = list(range(1, n + 2)), list(range(-1, n)), [-1] * n
+        # The queue: positions by rank, the ranks in use as bits of words, and the words in use as bits.
+        buckets: dict[int, list[int]] = {}
+        words, used, changed = self.rank_words, 0, range(n - 1)
+        while True:
+            for i in changed:  # the pair that starts here is new
+                rank = waits[i] = ranks.get(piece[i : after[after[i]]], -1)
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                elif rank >= 0:
+                    buckets[rank] = [i]
+                    words[rank >> 8] |= BITS[rank & 255]
+                    used |= 1 << (rank >> 8)
+            if not used:
+                break
+            word = (used & -used).bit_length() - 1
+            bits = words[word]
+            first = bits & -bits
+            rank = word << 8 | first.bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                words[word] = bits ^ first
+                if bits == first:
+                    used &= used - 1
+            if waits[i] != rank:  # the pair has changed since
+                changed = ()
+                continue
+            j, h = after[i], before[i]
             k = after[i] = after[j]
-            waits[j] = -1
+            waits[i] = waits[j] = -1
+            changed = (h,) if h >= 0 else ()
             if k < n:
                 before[k] = i
-                waits[i] = ranks.get(piece[i : after[k]], -1)
-                if waits[i] >= 0:
-                    queue.push(waits[i], i)
-            else:
-                waits[i] = -1
-            h = before[i]
-            if h >= 0:
-                waits[h] = ranks.get(piece[h:k], -1)
-                if waits[h] >= 0:
-                    queue.push(waits[h], h)
+                changed += (i,)
         out, i = [], 0
         while i < n:
             out.append(ranks[piece[i : after[i]]])
             i = after[i]
         return out
 
+    def _word(self, word: str) -> bytes:
+        found = SIMPLE.fullmatch(f" {word}")
+        if not found:
+            return self._split(f" {word}")
+        letters, rest = found.groups()
+        return self.pieces[letters] + self.pieces[rest] if rest else self.pieces[letters]
+
     def _split(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
 
