@@ -74,12 +74,15 @@ class Remembered(dict):
         value = self.older.get(key)
         if value is None:
             value = self.work(key)
+        self.keep(key, value)
+        return value
+
+    def keep(self, key: str, value: bytes) -> None:
         if len(key) <= self.longest:
             if len(self) >= self.room:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
-        return value
 
 
 def shared_file(path: str, write: bool = False):

@@ -13,9 +13,9 @@ import os
 import re
 import struct
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +34,8 @@ SKIPPABLE, SEEKABLE, WITH_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 NO_ID = np.iinfo(np.int64).min
 # str.split() also cuts at these four control characters, which aren't white space to the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+# A word of letters that have one form only, and the ASCII punctuation behind it: the tokenizer cuts between the two.
+SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 FILES = "part int, path string, documents bigint, tokens bigint"
 
 
@@ -43,22 +45,49 @@ def default_vocabulary() -> str:
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never merges across white space, word by word.
+    """Encodes texts with a tokenizer that ignores case, drops white space and marks the ends of words.
 
-    Words return often, so each is encoded once and remembered.
+    Words return often, so their ids are remembered, and so are those of their
+    letters alone.  The letters that a few texts bring anew are encoded in one call.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.words = Remembered(self._ids)
+        ending = self.tokenizer.model.end_of_word_suffix
+        if not ending or self._ids("A b") != self._ids("a") + self._ids("B"):
+            raise ValueError("the tokenizer must mark the ends of words and ignore case")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(ending)]] = True
+        self.parts = Remembered(self._ids)
+        self.words = Remembered(self._word, room=100_000)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        ids = self._ids(text) if SEPARATORS.search(text) else b"".join(map(self.words.__getitem__, text.split()))
-        return np.frombuffer(ids, self.kind)
+    def _word(self, word: str) -> bytes:
+        found = SIMPLE.fullmatch(word)
+        if not found:
+            return self._ids(word)
+        letters, rest = found.groups()
+        return self.parts[letters.lower()] + self.parts[rest] if rest else self.parts[letters.lower()]
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode the letters of new words together and cut the ids where words end."""
+        found = {m[1].lower() for m in map(SIMPLE.fullmatch, words) if m}
+        new = [x for x in found if x not in self.parts and x not in self.parts.older]
+        if new:
+            ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, self.kind)
+            data, cuts = ids.tobytes(), (np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize
+            for letters, a, b in zip(new, [0, *cuts.tolist()], cuts.tolist()):
+                self.parts.keep(letters, data[a:b])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; new words of all of them are learned first."""
+        split = [None if SEPARATORS.search(text) else text.split() for text in texts]
+        self._learn(set(filterfalse(self.words.__contains__, chain.from_iterable(filter(None, split)))))
+        ids = (self._ids(text) if words is None else b"".join(map(self.words.__getitem__, words)) for text, words in zip(texts, split))
+        return [np.frombuffer(x, self.kind) for x in ids]
 
 
 @lru_cache(maxsize=1)
@@ -89,7 +118,7 @@ class TokenFile:
     """Reads single documents of a file; a frame that doesn't match its checksum is an error."""
 
     def __init__(self, path: str):
-        self.file = shared_file(path)
+        self.file, self.unpacker = shared_file(path), zstandard.ZstdDecompressor()
         size = self.file.size()
         count, _, magic = struct.unpack("<IBI", self.file.read_at(9, size - 9))
         if magic != SEEKABLE:
@@ -101,7 +130,7 @@ class TokenFile:
 
     def _frame(self, k: int) -> bytes:
         packed, size, checksum = self.table[k]
-        data = zstandard.ZstdDecompressor().decompress(self.file.read_at(int(packed), int(self.at[k])), max_output_size=int(size))
+        data = self.unpacker.decompress(self.file.read_at(int(packed), int(self.at[k])), max_output_size=int(size))
         if xxhash.xxh64_intdigest(data) & 0xFFFFFFFF != checksum:
             raise ValueError(f"frame {k} is damaged")
         return data
@@ -114,6 +143,8 @@ class TokenFile:
 def write_token_files(docs: DataFrame, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text", end_id: int | None = 1, vocabulary: str | None = None) -> DataFrame:
     """Tokenize whole texts and write them in ascending id order; one row per file, in the order of ``part``.
 
+    ``vocabulary`` is a tokenizer file; it must ignore case, drop white space and
+    mark the ends of words, or an error is raised.
     ``end_id`` is appended to each document.  A null text has no ids of its own.
     Rows without an id come first; rows with equal ids are ordered by text.
     Files of attempts that failed may stay in ``folder`` but aren't listed.  No
@@ -135,8 +166,9 @@ def write_token_files(docs: DataFrame, folder: str | None = None, id_col: str =
                 out = out or TokenFileWriter(shared_file(path, write=True))
                 ids.append(batch.column(0).cast(pa.int64()).fill_null(NO_ID).to_numpy())
                 documents += len(batch)
-                for text in batch.column(1):
-                    out.frame(tokenizer.encode(text.as_py() or "").tobytes() + end)
+                for at in range(0, len(batch), 20):
+                    for own in tokenizer.encode([text.as_py() or "" for text in batch.column(1)[at : at + 20]]):
+                        out.frame(own.tobytes() + end)
         if out:
             width = int(tokenizer.kind[-1])
             tokens = sum(size for _, size, _ in out.frames) // width
