@@ -44,15 +44,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Copies of documents in the order of training, so that each source meets its target."""
-    return in_training_order(mix_sources(docs)).select(docs.columns)
+    """Copies of documents so that each source meets its target, with the ``position`` in training from 0 to 1 of each."""
+    return in_training_order(mix_sources(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "source", "text")))
+    """Token ids of every copy, and whether they decode to its text.
+
+    A table's files are read in any order: a trainer sorts by ``position``.
+    """
+    decoded = decode_documents(encode_documents(docs.select("position", "doc_id", "source", "text")))
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", same.alias("decodes"))
+    return decoded.select("position", "doc_id", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", same.alias("decodes"))
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from stratum.llm.curriculum import in_training_order, mix_sources
 
 
 def test_stages(spark, tmp_path):
@@ -27,3 +28,14 @@ def test_stages(spark, tmp_path):
     assert all(r.text == rows[r.doc_id][1] for r in cut.values() if r.doc_id < 200)
     assert found["byte tokens"] and all(r.decodes and r.n_tokens * 4 == len(r.ids) for r in found["byte tokens"])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(found["byte tokens"])
+
+
+def test_tokens_keep_the_training_order(spark, tmp_path):
+    rows = [(i, " ".join(["word"] * (1 + i % 40)), f"s{i % 3}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    order = [(r.position, r.doc_id) for r in in_training_order(mix_sources(docs)).collect()]
+    corpus_pipeline.mix_by_weight(spark, docs, "").write.option("maxRecordsPerFile", 100).parquet(f"{tmp_path}/mixed")
+    assert len(list((tmp_path / "mixed").glob("*.parquet"))) > 1
+    corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").write.parquet(f"{tmp_path}/tokens")
+    got = [(r.position, r.doc_id) for r in spark.read.parquet(f"{tmp_path}/tokens").orderBy("position").collect()]
+    assert sorted(got) == sorted(order) and [p for p, _ in got] == [p for p, _ in order] and len({p for p, _ in got}) > 500
