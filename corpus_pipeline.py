@@ -22,9 +22,9 @@ PASSAGE_BYTES = 100
 
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without words, and those that rules learned from the labels reject, go; short ones may stay."""
+    """Documents without words, repetitive ones, and those that rules learned from the labels reject, go; short ones may stay."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return judge_quality(docs, labels, min_words=1, max_repeated_percent=100).where("kept").select(docs.columns)
+    return judge_quality(docs, labels, min_words=1).where("kept").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

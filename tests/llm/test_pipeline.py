@@ -39,3 +39,9 @@ def test_tokens_keep_the_training_order(spark, tmp_path):
     corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").write.parquet(f"{tmp_path}/tokens")
     got = [(r.position, r.doc_id) for r in spark.read.parquet(f"{tmp_path}/tokens").orderBy("position").collect()]
     assert sorted(got) == sorted(order) and [p for p, _ in got] == [p for p, _ in order] and len({p for p, _ in got}) > 500
+
+
+def test_repetitive_texts_go_without_labels(spark, tmp_path):
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "buy one get one " * 20), (2, "short but fine"), (3, "")], "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_bad_quality(spark, docs, str(tmp_path)).collect()] == [2]
