@@ -37,9 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Passages that an earlier document holds are cut; characters cut in part go as well."""
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    found = remove_repeated_passages(docs, threshold=PASSAGE_BYTES)
-    cut = found.withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
+    found = remove_repeated_passages(docs, threshold=PASSAGE_BYTES, whole_characters=True)
+    cut = found.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

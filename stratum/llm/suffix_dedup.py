@@ -235,7 +235,17 @@ def _match(threshold: int):
     return run
 
 
-def _cut(id_col: str, text_col: str, threshold: int, buckets: int, schema: pa.Schema):
+def _whole_characters(gone: np.ndarray, text: np.ndarray, starts: np.ndarray) -> None:
+    """Widen the marked bytes of UTF-8 texts that begin at ``starts`` to whole characters."""
+    inside = (text & 0xC0) == 0x80
+    inside[starts] = False
+    for _ in range(3):  # a character has four bytes at most
+        gone[1:] |= gone[:-1] & inside[1:]
+    for _ in range(3):
+        gone[:-1] |= gone[1:] & inside[1:]
+
+
+def _cut(id_col: str, text_col: str, threshold: int, buckets: int, whole_characters: bool, schema: pa.Schema):
     """Blocks and their answers to documents without the repeated passages."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,10 +266,12 @@ def _cut(id_col: str, text_col: str, threshold: int, buckets: int, schema: pa.Sc
                         np.add.at(covered, (runs.start[at] + np.repeat(first, times))[later], 1)
                         np.add.at(covered, (runs.start[at] + np.repeat(last, times))[later] + threshold, -1)
                 gone = np.cumsum(covered)[:-1] > 0
+                inner = offsets[:-1][np.diff(offsets) > 0]
+                if whole_characters:
+                    _whole_characters(gone, text, inner)
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[offsets])
                 opens = gone.copy()
                 opens[1:] &= ~gone[:-1]
-                inner = offsets[:-1][np.diff(offsets) > 0]
                 opens[inner] = gone[inner]  # a passage ends where its document does
                 spans = np.diff(np.concatenate([[0], np.cumsum(opens)])[offsets])
                 left = text[~gone].tobytes()
@@ -273,7 +285,7 @@ def _cut(id_col: str, text_col: str, threshold: int, buckets: int, schema: pa.Sc
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = 50,
-                             block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+                             block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES, whole_characters: bool = False) -> DataFrame:
     """Mark each byte covered by a ``threshold``-byte string that also starts in a document with a smaller id.
 
     Returns the rows and columns of ``docs`` with ``n_bytes``, ``n_removed``,
@@ -281,7 +293,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     columns of these names in ``docs`` are replaced.  Strings are judged on the
     texts as given and never cross documents.  A null text counts as empty.  Rows
     with equal ids don't affect each other, and rows without an id neither lose
-    text nor make others lose any.  No rows give no rows.
+    text nor make others lose any.  With ``whole_characters``, a character goes if
+    any of its bytes does, so ``kept`` is valid UTF-8.  No rows give no rows.
     """
     if threshold < 2 * ANCHOR:
         raise ValueError(f"threshold must be at least {2 * ANCHOR} bytes")
@@ -294,4 +307,4 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = stage(runs.groupBy("bucket").applyInArrow(_match(threshold), "block bigint, bucket int, found binary"), "passages-found")
     answers = found.groupBy("block").agg(F.collect_list(F.struct("bucket", "found")).alias("answers"))
     arrow = to_arrow_schema(schema)
-    return blocks.join(answers, "block", "left").select("docs", "answers").mapInArrow(_cut(id_col, text_col, threshold, buckets, arrow), schema)
+    return blocks.join(answers, "block", "left").select("docs", "answers").mapInArrow(_cut(id_col, text_col, threshold, buckets, whole_characters, arrow), schema)

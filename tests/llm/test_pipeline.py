@@ -45,3 +45,12 @@ def test_repetitive_texts_go_without_labels(spark, tmp_path):
     spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.createDataFrame([(1, "buy one get one " * 20), (2, "short but fine"), (3, "")], "doc_id bigint, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_bad_quality(spark, docs, str(tmp_path)).collect()] == [2]
+
+
+def test_cuts_spare_other_characters(spark):
+    # Made up: texts with a replacement character of their own; é and è share their first byte.
+    passage = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, f"first {passage}é", 0), (2, f"a \ufffd b {passage}è end \ufffd", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got[1].text == rows[0][1] and got[2].text == "a \ufffd b end \ufffd" and got[2].n_chars == len(got[2].text)
