@@ -30,7 +30,7 @@ TRAITS = {
     "shouts_per_word": "n_shouts / n_words",
     "digits_share": "n_digits / word_chars",
 }
-BLANKS = r"' \t\n\x0b\f\r'".replace(r"\x0b", "\\u000b")
+BLANKS = r"' \t\n\u000b\u000c\r'"
 
 
 def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ def made_up(rng, junk):
 
 def test_counts(spark):
     rng = random.Random(7)
-    rows = [(i, made_up(rng, 0)) for i in range(150)] + [(1, None), (2, ""), (3, " \n \n"), (None, "a b c a b c"), (4, "x\nx\n x\nx")]
+    rows = [(i, made_up(rng, 0)) for i in range(150)] + [(1, None), (2, ""), (3, " \n \n"), (None, "a b c a b c"), (4, "x\nx\n x\nx"), (5, "f\nf\nf f\nf f\n\f\n\f\n\x0b\n\x0b")]
     got = text_counts(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert len(got) == len(rows)
     for r in got:
