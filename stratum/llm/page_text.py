@@ -1,9 +1,10 @@
 """Main text of web pages, by comparing each page with its nearest neighbours.
 
 Pages of one host share menus, notices and other furniture.  Pages are ordered
-by host and URL path, and each is aligned with the pages before and after it: the
-lines in their longest common subsequence belong to the site, not to the page,
-and are deleted.  What a page itself declares settles the rest: elements such as
+by host and URL path, and each is aligned with the nearest different pages before
+and after it: the lines in their longest common subsequence belong to the site,
+not to the page, and are deleted.  Copies and near copies of a page share its own
+text too, so they are passed over, however many there are.  What a page itself declares settles the rest: elements such as
 ``nav`` or a ``sidebar`` class are furniture, and lines inside ``article`` or
 ``main`` stay even where a neighbour declares the same text as its own.
 """
@@ -38,6 +39,11 @@ FURNITURE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcru
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_LINE, OPEN_LINE, MAIN_LINE = 0, 1, 2
 NEIGHBOURS = 512
+# Pages that share this much of their lines, and of the text in them, are copies of one page.
+SAME = 0.8
+# Places of the pages that stand for those before and after a stretch.
+BEFORE, AFTER = -1, 1 << 62
+PAGE = "at bigint, _page bigint, host string, lines binary, sizes binary, kinds binary"
 
 
 def _kind(name: str, attributes: str, inside_main: bool) -> int | None:
@@ -140,15 +146,42 @@ def _lengths(a: list, b: list) -> np.ndarray:
 
 
 def site_lines(page: np.ndarray, kinds: np.ndarray, other: np.ndarray, other_kinds: np.ndarray) -> list[int]:
-    """Lines of a page that its neighbour has too, but for those both declare as their own text.
-
-    Copies of one page share everything, which says nothing about the site.
-    """
-    if np.array_equal(page, other):
-        return []
+    """Lines of a page that another one has too, but for those both declare as their own text."""
     return [i for i, j in common_lines(page.tolist(), other.tolist()) if min(kinds[i], other_kinds[j]) < MAIN_LINE]
 
 
+class Stretch:
+    """Pages in URL order, and which of them differ."""
+
+    def __init__(self, table: pa.Table):
+        self.rows = sorted(table.to_pylist(), key=lambda r: r["at"])
+        self.hosts = np.unique([r["host"] for r in self.rows], return_inverse=True)[1]
+        self.lines = [np.frombuffer(r["lines"], np.uint64) for r in self.rows]
+        self.kinds = [np.frombuffer(r["kinds"], np.uint8) for r in self.rows]
+        # Each page's distinct lines, numbered over the stretch.
+        firsts = [np.unique(x, return_index=True)[1] for x in self.lines]
+        self.bounds = np.cumsum([0, *map(len, firsts)])
+        self.owner = np.repeat(np.arange(len(firsts)), np.diff(self.bounds))
+        self.line = np.unique(np.concatenate([x[f] for x, f in zip(self.lines, firsts)]), return_inverse=True)[1]
+        self.size = np.concatenate([np.frombuffer(r["sizes"], np.uint32)[f] for r, f in zip(self.rows, firsts)]).astype(float)
+        self.count, self.total = np.diff(self.bounds), np.bincount(self.owner, self.size)
+
+    def different(self, i: int) -> np.ndarray:
+        """The pages of the same host that aren't copies or near copies of page ``i``, in order."""
+        own = np.zeros(self.line.max() + 1, bool)
+        own[self.line[self.bounds[i] : self.bounds[i + 1]]] = True
+        shared = own[self.line]
+        lines = np.bincount(self.owner, shared) / np.maximum(self.count, self.count[i])
+        text = np.bincount(self.owner, self.size * shared) / np.maximum(self.total, self.total[i])
+        return np.flatnonzero((self.hosts == self.hosts[i]) & (np.minimum(lines, text) < SAME))
+
+    def nearest(self, i: int) -> tuple[int | None, int | None]:
+        """The nearest different pages before and after page ``i``."""
+        found = self.different(i)
+        k = int(np.searchsorted(found, i))
+        return int(found[k - 1]) if k else None, int(found[k]) if k < len(found) else None
+
+
 def _place(url: str | None) -> tuple[str | None, str]:
     """Host and path of a URL, without its query."""
     m = re.match(r"(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)([^?#]*)", url or "")
@@ -163,44 +196,80 @@ def _digests(url_col: str, html_col: str):
                 host, path = _place(url.as_py())
                 lines = text_lines(html.as_py()) if host else []
                 if lines:
-                    rows.append((page, host, path, np.array([xxhash.xxh64_intdigest(x) for _, x in lines], np.uint64).tobytes(), bytes(k for k, _ in lines)))
+                    hashes, sizes = np.array([xxhash.xxh64_intdigest(x) for _, x in lines], np.uint64), np.array([len(x) for _, x in lines], np.uint32)
+                    rows.append((page, host, path, hashes.tobytes(), sizes.tobytes(), bytes(k for k, _ in lines)))
             if rows:
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.binary(), pa.binary()))], names=["_page", "host", "path", "lines", "kinds"])
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.binary(), pa.binary(), pa.binary()))], names=["_page", "host", "path", "lines", "sizes", "kinds"])
 
     return run
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """A stretch of pages in URL order, each compared with the next one."""
-    rows = sorted(table.to_pylist(), key=lambda r: r["at"])
-    lines = [(np.frombuffer(r["lines"], np.uint64), np.frombuffer(r["kinds"], np.uint8)) for r in rows]
-    found = []
-    for i in range(len(rows) - 1):
-        if rows[i]["host"] == rows[i + 1]["host"]:
-            for a, b in ((i, i + 1), (i + 1, i)):
-                if site := site_lines(*lines[a], *lines[b]):
-                    found.append((rows[a]["_page"], site))
+    """The lines that each page of a stretch shares with the nearest different pages."""
+    stretch, found = Stretch(table), []
+    for i, row in enumerate(stretch.rows):
+        if BEFORE < row["at"] < AFTER:
+            for j in stretch.nearest(i):
+                if j is not None and (site := site_lines(stretch.lines[i], stretch.kinds[i], stretch.lines[j], stretch.kinds[j])):
+                    found.append((row["_page"], site))
     pages, site = zip(*found) if found else ((), ())
     return pa.table([pa.array(pages, pa.int64()), pa.array(site, pa.list_(pa.int32()))], names=["_page", "site"])
 
 
+def _rows(rows: list[dict], names: list[str]) -> pa.Table:
+    kinds = {"stretch": pa.int64(), "at": pa.int64(), "_page": pa.int64(), "host": pa.string()}
+    return pa.table([pa.array([r[n] for r in rows], kinds.get(n, pa.binary())) for n in names], names=names)
+
+
+def _ends(table: pa.Table) -> pa.Table:
+    """The first and the last page of a stretch, and the nearest page to each that differs from it."""
+    stretch = Stretch(table)
+    last = len(stretch.rows) - 1
+    chosen = (0, stretch.nearest(0)[1], stretch.nearest(last)[0], last)
+    at = 4 * table["stretch"][0].as_py()
+    return _rows([stretch.rows[i] | {"at": at + k} for k, i in enumerate(chosen) if i is not None], table.column_names[1:])
+
+
+def _beyond(table: pa.Table) -> pa.Table:
+    """For the first and the last page of each shorter stretch, the nearest different page outside of it."""
+    stretch, found = Stretch(table), []
+    for i, row in enumerate(stretch.rows):
+        if BEFORE < row["at"] < AFTER and row["at"] % 4 in (0, 3):
+            side = row["at"] % 4 // 3
+            if (j := stretch.nearest(i)[side]) is not None:
+                found.append(stretch.rows[j] | {"stretch": row["at"] // 4, "at": (BEFORE, AFTER)[side]})
+    return _rows(found, table.column_names)
+
+
+def _stretches(pages: DataFrame, n: int) -> DataFrame:
+    """Pages with places below ``n`` by stretch, each with a different page from before and after it.
+
+    The ends of all stretches are searched the same way, so a different page is
+    found however many copies lie between.
+    """
+    own = pages.select(F.floor(F.col("at") / NEIGHBOURS).alias("stretch"), *pages.columns)
+    if n <= NEIGHBOURS:
+        return own
+    ends = stage(own.groupBy("stretch").applyInArrow(_ends, PAGE), "stretch-ends")
+    outside = _stretches(ends, 4 * (n // NEIGHBOURS + 1)).groupBy("stretch").applyInArrow(_beyond, f"stretch bigint, {PAGE}")
+    return own.union(outside)
+
+
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", result_col: str = "main_text") -> DataFrame:
     """Add the main text of each page: its blocks joined by line feeds, empty if there are none.
 
     If a page declares an article, its text is that article's; otherwise all
     lines that are neither furniture nor shared with a neighbour.  Pages without
-    a URL, and hosts with one page, have no neighbours.  A null html has no text.
+    a URL, and hosts with one page or only near copies of one, have no neighbours.  A null html has no text.
     Rows with equal URL and html get equal texts.  A column named ``result_col``
     is replaced.
     """
     pages = pages.drop(result_col)
     keyed = pages.withColumn("_page", F.xxhash64(F.col(url_col), F.col(html_col)))
-    digests = keyed.select("_page", url_col, html_col).mapInArrow(_digests(url_col, html_col), "_page bigint, host string, path string, lines binary, kinds binary")
-    ordered = dense_keys(digests.dropDuplicates(["_page"]), ["host", "path", "_page"], "at")
-    # Stretches overlap by one page, so that every pair of neighbours stands in one of them.
-    stretch = F.floor(F.col("at") / NEIGHBOURS)
-    stretches = ordered.withColumn("stretch", F.explode(F.when(F.col("at") % NEIGHBOURS == 0, F.array(stretch - 1, stretch)).otherwise(F.array(stretch))))
-    site = stage(stretches.groupBy("stretch").applyInArrow(_compare, "_page bigint, site array<int>"), "site-lines")
+    digests = keyed.select("_page", url_col, html_col).mapInArrow(_digests(url_col, html_col), "_page bigint, host string, path string, lines binary, sizes binary, kinds binary")
+    ordered = dense_keys(digests.dropDuplicates(["_page"]), ["host", "path", "_page"], "at").drop("path")
+    n = (ordered.agg(F.max("at")).first()[0] or 0) + 1
+    site = stage(_stretches(ordered, n).groupBy("stretch").applyInArrow(_compare, "_page bigint, site array<int>"), "site-lines")
     site = site.groupBy("_page").agg(F.array_distinct(F.flatten(F.collect_list("site"))).alias("_site"))
     names = pages.columns
     schema = T.StructType([*pages.schema.fields, T.StructField(result_col, T.StringType())])

@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from stratum.llm import page_text
 from stratum.llm.page_text import common_lines, extract_text, text_lines
 
 
@@ -41,3 +44,16 @@ def test_shared_lines_go(spark):
         else:
             assert r.main_text == {2001: "no url", 2002: ""}.get(r.page_id, "Only page")
     assert extract_text(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("near", [False, True])
+def test_copies_are_passed_over(spark, monkeypatch, near):
+    monkeypatch.setattr(page_text, "NEIGHBOURS", 32)
+    body = lambda name: [f"{name} tells part {i} of a story" for i in range(8)]
+    page = lambda lines: "".join(f"<p>{x}</p>" for x in ["Welcome to the shop", *lines, "All rights reserved"])
+    texts = {f"http://shop.example/m?x={i}": body("mary") + [f"Seen {i} times"] * near for i in range(300)}
+    texts |= {f"http://shop.example/{name}": body(name) for name in ("adam", "zoe")}
+    texts |= {f"http://copies.example/{i}": ["Welcome to the shop", *body("eve"), "All rights reserved"] for i in range(3)}
+    rows = [(url, page(lines) if "shop.example" in url else "".join(f"<p>{x}</p>" for x in lines)) for url, lines in texts.items()]
+    got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.url: r.main_text for r in got} == {url: "\n".join(lines) for url, lines in texts.items()}
