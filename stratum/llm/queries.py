@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stratum.llm.byte_bpe import decode_documents, encode_documents
 from stratum.llm.curriculum import mix_sources
+from stratum.llm.importance import draw_similar
+from stratum.llm.language_id import predict_language, train_languages
 from stratum.llm.license_scan import scan_licenses
 from stratum.llm.near_duplicates import near_duplicates
 from stratum.llm.page_text import extract_text
@@ -79,3 +81,18 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents name, by phrase and by template."""
     return scan_licenses(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def similar_to_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and which tenth of the documents is drawn for it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    drawn = draw_similar(docs, _table(spark, folder, "benchmark"), columns=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document as predicted from its text; a quarter of the documents is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
+    found = predict_language(docs.drop("lang"), *train_languages(docs.where("not held_out")))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
