@@ -8,8 +8,8 @@ tell how far each period holds to the right and to the left.  Tiles are rows of
 their own, solved anywhere on the cluster; a shuffle by text and period brings
 together what they found, and pieces that touch become one run.
 
-Most tiles are never made: inside a run each word returns within its period, so an
-anchor followed by a word that doesn't return in time lies in no run of that octave.
+Most tiles are never made: in a run each word but the last period's returns within
+the period, so anchors outside long stretches of such words lie in no run of the octave.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pyspark.sql.window import Window
 
 from stratum.llm.blocks import stage
 
-TILES = "text string, first bigint, start bigint, anchor bigint, words binary"
-PIECES = "text string, period bigint, low bigint, high bigint"
+TILES = "text binary, first bigint, start bigint, anchor bigint, words binary"
+PIECES = "text binary, period bigint, low bigint, high bigint"
 RUNS = "array<struct<start: bigint, period: bigint, length: bigint>>"
 TILE_ROWS = 2000
 
@@ -38,7 +38,7 @@ def numbered_words(text: str | None) -> np.ndarray:
     return np.array([seen.setdefault(w, len(seen)) for w in (text or "").encode().split()], np.int32)
 
 
-def anchors(words: np.ndarray, repeats: int) -> Iterator[tuple[int, np.ndarray]]:
+def anchors(words: np.ndarray, repeats: int, min_words: int) -> Iterator[tuple[int, np.ndarray]]:
     """The first period of each octave that the text has room for, with the anchors that may lie in a run of that octave."""
     n = len(words)
     order = np.argsort(words, kind="stable")
@@ -47,9 +47,11 @@ def anchors(words: np.ndarray, repeats: int) -> Iterator[tuple[int, np.ndarray]]
     gap[order[:-1][same]] = (order[1:] - order[:-1])[same]
     first = 1
     while repeats * first <= n:
-        late = np.concatenate([[0], np.cumsum(gap >= 2 * first)])
         at = np.arange(0, n - first + 1, (repeats - 2) * first)
-        at = at[late[at + first] == late[at]]
+        late = np.concatenate([[-1], np.flatnonzero(gap >= 2 * first), [n]])  # words that don't return in time
+        after = np.searchsorted(late, at)
+        stretch = late[after] - late[after - 1] - 1
+        at = at[(late[after] - at >= first) & (stretch >= max((repeats - 1) * first, min_words - 2 * first + 1))]
         if len(at):
             yield first, at
         first *= 2
@@ -89,31 +91,31 @@ def solve_tile(words: list[int], anchor: int, first: int) -> list[tuple[int, int
     return [(q, anchor - behind[anchor + 1 + top - 1 - q], anchor + ahead[q]) for q in held if q not in powers]
 
 
-def _mark(text_col: str, repeats: int, schema: pa.Schema):
+def _mark(text_col: str, repeats: int, min_words: int, schema: pa.Schema):
     """Documents with a flag: whether any tile has to be solved."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).field(text_col)
-            flags = [next(anchors(numbered_words(text.as_py()), repeats), None) is not None for text in texts]
+            flags = [next(anchors(numbered_words(text.as_py()), repeats, min_words), None) is not None for text in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(flags, pa.bool_())], schema=schema)
 
     return run
 
 
-def _tiles(repeats: int):
+def _tiles(repeats: int, min_words: int):
     """Texts with their key to tiles."""
 
-    def rows(key: str, text: str) -> Iterator[tuple]:
+    def rows(key: bytes, text: str) -> Iterator[tuple]:
         words = numbered_words(text)
-        for first, found in anchors(words, repeats):
+        for first, found in anchors(words, repeats, min_words):
             around = (repeats - 2) * first
             for at in found.tolist():
                 start = max(0, at - around)
                 yield key, first, start, at, words[start : at + around + 3 * first].tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        types = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
         pack = lambda held: pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), types)], names=["text", "first", "start", "anchor", "words"])
         for batch in batches:
             held, size = [], 0
@@ -137,7 +139,7 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = solve_tile(np.frombuffer(words, np.int32).tolist(), anchor - start, first)
             found += [(text, period, start + low, start + high) for period, low, high in pieces]
         if found:
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), *[pa.int64()] * 3))], names=["text", "period", "low", "high"])
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), (pa.binary(), *[pa.int64()] * 3))], names=["text", "period", "low", "high"])
 
 
 def _collapse(text_col: str, schema: pa.Schema):
@@ -177,10 +179,10 @@ def find_runs(docs: DataFrame, text_col: str = "text", repeats: int = 4, min_wor
     docs = docs.drop(*[c for c in ("runs", "collapsed") if c != text_col])
     row = T.StructField("row", docs.schema, False)
     marked = T.StructType([row, T.StructField("repetitive", T.BooleanType())])
-    staged = stage(docs.select(F.struct(*docs.columns).alias("row")).mapInArrow(_mark(text_col, repeats, to_arrow_schema(marked)), marked), "marked-texts")
+    staged = stage(docs.select(F.struct(*docs.columns).alias("row")).mapInArrow(_mark(text_col, repeats, min_words, to_arrow_schema(marked)), marked), "marked-texts")
     text = F.col("row").getField(text_col)
-    open_ = staged.where("repetitive").withColumn("key", F.sha2(text, 256))
-    tiles = open_.select("key", text.alias("text")).mapInArrow(_tiles(repeats), TILES).distinct()  # equal texts have equal tiles
+    open_ = staged.where("repetitive").withColumn("key", F.unhex(F.md5(text)))
+    tiles = open_.select("key", text.alias("text")).mapInArrow(_tiles(repeats, min_words), TILES).distinct()  # equal texts have equal tiles
     pieces = tiles.mapInArrow(_solve, PIECES)
     own = Window.partitionBy("text", "period").orderBy("low", "high")
     apart = F.coalesce(F.col("low") > F.max("high").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
