@@ -19,6 +19,7 @@ from stratum.operators.sampling import sample_exact as draw_exact
 from stratum.plans import analysis, audits, checks, incremental, landing, marts, refresh, silver, views
 from stratum.plans import scd2_merge
 from stratum.plans.gold import backdate_floor, quality_gate
+from stratum.plans.incremental_refresh import StoredWarehouse
 from stratum.plans.warehouse import stage, warehouse
 from stratum.session import scratch_path
 from stratum.sources.feeds import Feeds
@@ -116,14 +117,14 @@ def append_company_snapshots(spark: SparkSession, folder: str,
     )
 
 
-def incremental_scd2_merge(spark: SparkSession, folder: str, since: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    """The company dimension built from what landed before ``since``, with every later landing day merged in."""
+def incremental_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The company dimension, merged landing day by landing day."""
     w = warehouse(spark, folder)
     # The backdating floor is one date; fixing it once spares every merge a scan of the facts.
     floor = spark.range(1).select(backdate_floor(w.silver).alias("f")).first()["f"]
     return scd2_merge.incremental_scd2_merge(
         spark, w.bronze_companies, scratch_path(spark, "company-dimension"),
-        F.lit(floor) if floor is not None else None, since=since,
+        F.lit(floor) if floor is not None else None,
     )
 
 
@@ -179,6 +180,14 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(spark, Feeds.from_parquet(spark, folder), scratch_path(spark, "warehouse"))
 
 
+def incremental_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """A warehouse built from what landed before ``cutoff``, then brought up to date; changes per table."""
+    feeds = Feeds.from_parquet(spark, folder)
+    stored = StoredWarehouse(spark, scratch_path(spark, "stored-warehouse"))
+    stored.refresh(feeds.landed(until=cutoff))
+    return stored.refresh(feeds.landed(since=cutoff))
+
+
 def resume_from_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild Gold and marts from stored Silver only; (layer, table_name, row_count)."""
     root = scratch_path(spark, "warehouse")

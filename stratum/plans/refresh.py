@@ -5,9 +5,9 @@ Layout below a warehouse root::
     silver/{companies,reviews,policies}           zstd Parquet, full overwrite
     silver/rejected_{companies,reviews,policies}  quarantine tables
     gold/runs/<run>/<table>                        one folder per Gold build
-    gold/_published/<stamp>-<run>                  publication markers
+    gold/_published/<stamp>                        publication markers
     marts/runs/<run>/<mart>.parquet, <mart>.csv, report
-    marts/_published/<stamp>-<run>
+    marts/_published/<stamp>
 
 Gold keys are reassigned on every build, so a build writes all six tables to
 a fresh run folder and becomes visible only when its marker is written, after
@@ -17,10 +17,8 @@ that readers never see; rerunning the stage replaces it whole.
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +39,7 @@ from stratum.plans.warehouse import stage
 from stratum.plans.views import mart_summary
 from stratum.sources.feeds import Feeds
 from stratum.sources.files import write_csv, write_jsonl, write_table
+from stratum.sources.published import current, publish
 
 SILVER_TABLES = ("companies", "reviews", "policies")
 
@@ -60,26 +59,12 @@ def _counts(tables: dict[str, DataFrame], name_col: str) -> DataFrame:
 # --------------------------------------------------------------------------- publication
 
 
-def publish(spark: SparkSession, root: str, run: str) -> None:
-    """Make ``run`` the current run below ``root`` by writing a new marker."""
-    stamp = f"{time.time_ns():020d}"
-    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("errorifexists").text(
-        f"{root}/_published/{stamp}-{run}"
-    )
-
-
 def current_run(spark: SparkSession, root: str) -> str:
     """The most recently published run below ``root``; an error when there is none."""
-    try:
-        markers = spark.read.option("recursiveFileLookup", True).text(f"{root}/_published")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"nothing published below {root}") from exc
-    latest = markers.select(F.col("_metadata.file_path").alias("path"), "value").orderBy(F.desc("path")).first()
-    if latest is None:
+    run = current(spark, root)
+    if run is None:
         raise FileNotFoundError(f"nothing published below {root}")
-    return latest["value"]
+    return run
 
 
 def new_run_id() -> str:

@@ -1,16 +1,17 @@
 """Maintain the Type 2 company dimension by merging landed snapshots.
 
 Instead of rebuilding every company's history, each landing batch touches
-only the companies it mentions:
-
-1. the batch's cleaned snapshots are merged into the stored snapshot history
-   (``LatestByKey`` on all five fields, so a re-sent snapshot adds nothing);
-2. the versions of the mentioned companies are recomputed from their full
-   history, so a snapshot that lands late is placed correctly;
-3. a recomputed version equal to a stored one (same company and
-   attributes, opened by the same snapshot) keeps its surrogate key; new versions get keys above the
-   current maximum, so keys already used by facts stay valid;
-4. only the hash buckets holding those companies are rewritten.
+only the companies it has news of:
+
+1. snapshots that the stored history lacks are added to it, so a re-sent
+   snapshot adds nothing;
+2. the versions of their companies are recomputed from the full history of
+   these companies, so a snapshot that lands late is placed correctly;
+3. a recomputed version equal to a stored one (same company and attributes,
+   opened by the same snapshot) keeps its surrogate key; new versions get keys
+   above the current maximum, so keys already used by facts stay valid;
+4. only the versions of those companies are written, as a part of the table
+   that stands in for their earlier versions.
 
 Keys are stable across merges but, unlike a full rebuild, they follow arrival
 order rather than (company_id, valid_from) order.
@@ -20,80 +21,66 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.operators.keys import dense_keys
 from stratum.operators.scd2 import scd2_versions
-from stratum.operators.upsert import BUCKET, LatestByKey
+from stratum.operators.upsert import later_rows
 from stratum.plans.silver import COMPANY_COLUMNS, clean_companies
-from stratum.session import scratch_path
+from stratum.sources.published import StoredTables, same_keys
 
 DIM_COLUMNS = ["company_key", "company_id", "name", "city", "industry", "valid_from", "valid_to", "is_current"]
 TRACKED = ["name", "city", "industry"]
+# The snapshot that opened a version stays the same when an older one moves its first day.
+SAME_VERSION = ["company_id", "_ts", *TRACKED]
 
 
 class CompanyDimension:
-    """A stored company dimension plus the snapshot history it is derived from."""
+    """The company dimension and the snapshot history it is derived from, stored as ``companies`` and ``dim_company``.
 
-    def __init__(self, spark: SparkSession, path: str, floor: Column | None = None, buckets: int = 16):
-        self.spark = spark
-        self.path = path
-        self.floor = floor
-        self.buckets = buckets
-        self.snapshots = LatestByKey(spark, f"{path}/snapshots", COMPANY_COLUMNS, "line_no", buckets,
-                                     bucket_by=["company_id"])
-        self._top_key: int | None = None
+    ``floor`` is the earliest day that facts refer to: each company's first version
+    is read as starting then at the latest.
+    """
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col("company_id")), F.lit(self.buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str, floor: Column | None = None, tables: StoredTables | None = None):
+        self.tables = tables or StoredTables(spark, path)
+        self.floor = floor
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/dimension")
-        except AnalysisException:
-            return None
+        stored = self.tables.read("dim_company")
+        if stored is None or self.floor is None:
+            return stored
+        return stored.withColumn("valid_from", F.when(F.col("_first"), F.least("valid_from", self.floor)).otherwise(F.col("valid_from")))
 
     def merge(self, bronze_batch: DataFrame) -> None:
-        """Merge one landing batch of Bronze company lines."""
-        batch = clean_companies(bronze_batch)
-        # The snapshot history is bucketed by company id exactly like the dimension.
-        touched = self.snapshots.merge(batch)
-        if not touched:
-            return
-        companies = batch.select("company_id").distinct()
-        history = self.snapshots.read().where(F.col(BUCKET).isin(*touched)).join(companies, "company_id", "left_semi")
-        versions = scd2_versions(history, "company_id", TRACKED, "created_at", "line_no", self.floor)
-        stored = self.read()
-        # The snapshot that opened a version stays the same when an older one moves its first day.
-        match = ["company_id", "_ts", *TRACKED]
-        if stored is None:
-            kept, stored_rest, top = versions.withColumn("company_key", F.lit(None).cast("int")), None, 0
+        """Merge one landing batch of Bronze company lines and publish the result."""
+        if self.take(bronze_batch) is not None:
+            self.tables.publish()
+
+    def take(self, bronze_batch: DataFrame) -> DataFrame | None:
+        """Merge a batch without publishing it; the ids of companies with news, None if there are none."""
+        tables, before = self.tables, self.tables.read("dim_company")
+        _, batch = tables.write("batches", clean_companies(bronze_batch))
+        part, news = tables.write("batches", later_rows(batch, tables.read("companies"), COMPANY_COLUMNS, "line_no"))
+        if before is not None and not part["rows"]:
+            return None
+        tables.add("companies", COMPANY_COLUMNS, news)
+        ids = news.select("company_id").distinct()
+        of_these = lambda df: df.join(ids, same_keys(df, ids, ["company_id"]), "left_semi")
+        versions = scd2_versions(of_these(tables.read("companies")), "company_id", TRACKED, "created_at", "line_no")
+        order = Window.partitionBy("company_id").orderBy("_ts", "_seq")
+        versions = versions.withColumn("_first", F.row_number().over(order) == 1)
+        if before is None:
+            keyed = dense_keys(versions, ["company_id", "valid_from", "_ts", "_seq"], "company_key", "int")
         else:
-            in_buckets = stored.where(F.col(BUCKET).isin(*touched))
-            old_keys = in_buckets.select(*match, "company_key")
-            kept = versions.join(old_keys, match, "left")
-            stored_rest = in_buckets.join(companies, "company_id", "left_anti")
-            if self._top_key is None:
-                self._top_key = stored.agg(F.max("company_key")).first()[0] or 0
-            top = self._top_key
-        fresh = dense_keys(kept.where(F.col("company_key").isNull()).drop("company_key"),
-                           ["company_id", "valid_from", "_ts", "_seq"], "_new_key")
-        assigned = kept.where(F.col("company_key").isNotNull()).unionByName(
-            fresh.withColumn("company_key", (F.col("_new_key") + top).cast("int")).drop("_new_key")
-        )
-        rows = assigned.select(*DIM_COLUMNS, "_ts").withColumn(BUCKET, self._bucket())
-        if stored_rest is not None:
-            rows = rows.unionByName(stored_rest.select(*DIM_COLUMNS, "_ts", BUCKET))
-        staged = scratch_path(self.spark, "dimension-merge")
-        rows.write.mode("errorifexists").parquet(staged)
-        self._top_key = self.spark.read.parquet(staged).agg(F.max("company_key")).first()[0] or top
-        (
-            self.spark.read.parquet(staged).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-            .partitionBy(BUCKET).parquet(f"{self.path}/dimension")
-        )
+            top = before.agg(F.coalesce(F.max("company_key"), F.lit(0))).first()[0]
+            _, known = tables.write("batches", versions.join(of_these(before).select(*SAME_VERSION, "company_key"), SAME_VERSION, "left"))
+            fresh = known.where("company_key is null").drop("company_key")
+            fresh = dense_keys(fresh, ["company_id", "valid_from", "_ts", "_seq"], "company_key", "int")
+            keyed = fresh.withColumn("company_key", F.col("company_key") + top).unionByName(known.where("company_key is not null"))
+        tables.add("dim_company", ["company_id"], keyed.select(*DIM_COLUMNS, "_ts", "_first"))
+        return ids
 
 
 def landing_batches(bronze: DataFrame, period: str = "day") -> list[dt.date]:
@@ -103,16 +90,10 @@ def landing_batches(bronze: DataFrame, period: str = "day") -> list[dt.date]:
 
 
 def incremental_scd2_merge(spark: SparkSession, bronze: DataFrame, path: str, floor: Column | None = None,
-                           period: str = "day", since: dt.date | None = None) -> DataFrame:
-    """Replay the company feed landing period by landing period into a maintained dimension.
-
-    What landed before ``since`` is loaded at once.
-    """
+                           period: str = "day") -> DataFrame:
+    """Replay the company feed landing period by landing period into a maintained dimension."""
     dim = CompanyDimension(spark, path, floor)
     start = F.date_trunc(period, F.col("landed_at")).cast("date")
-    if since:
-        dim.merge(bronze.where(start < F.lit(since)))
-        bronze = bronze.where(start >= F.lit(since))
     for p in landing_batches(bronze, period):
         dim.merge(bronze.where(start == F.lit(p)))
     stored = dim.read()

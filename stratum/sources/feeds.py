@@ -6,6 +6,7 @@ Every feed row carries ``line_no`` (its position in the feed; a greater
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,17 @@ class Feeds:
             policy_feed=spread(spark.read.schema(POLICY_FEED_SCHEMA).parquet(f"{root}/policy_feed.parquet")),
         )
 
+    def landed(self, since: dt.datetime | None = None, until: dt.datetime | None = None) -> "Feeds":
+        """The lines that landed from ``since`` on and before ``until`` (UTC)."""
+        # A wall-clock time, compared with ``landed_at`` without any time zone.
+        moment = lambda t: F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+        within = F.lit(True)
+        if since:
+            within = within & (F.col("landed_at") >= moment(since))
+        if until:
+            within = within & (F.col("landed_at") < moment(until))
+        return Feeds(*(feed.where(within) for feed in (self.company_lines, self.review_feed, self.policy_feed)))
+
     @property
     def bronze_companies(self) -> DataFrame:
         return parse_company_lines(self.company_lines)
