@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators.quality import enforce
 from stratum.operators.sampling import sample_exact as draw_exact
-from stratum.plans import analysis, audits, checks, incremental, landing, marts, refresh, silver, views
+from stratum.plans import analysis, audits, checks, incremental, landing, marts, refresh, restatement, silver, views
 from stratum.plans import scd2_merge
 from stratum.plans.gold import backdate_floor, quality_gate
 from stratum.plans.incremental_refresh import StoredWarehouse
@@ -307,6 +307,32 @@ def premium_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.premium_share_by_city(_gold(spark, folder))
 
 
+def premium_restatement_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly premiums by city as published at month end, beside their final figures."""
+    w = warehouse(spark, folder)
+    return restatement.premium_restatement(w.feeds.policy_feed, w.bronze_companies, premium_sum_by_city_month(spark, folder))
+
+
+def review_premium_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and premiums by industry, city and month with every subtotal."""
+    return analysis.review_premium_cube(_gold(spark, folder))
+
+
+def fact_company_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly snapshot of every company's reviews and premiums, stored beside the other facts."""
+    return stage(analysis.fact_company_month(_gold(spark, folder)), "fact-company-month")
+
+
+def policy_lapse_by_prior_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Lapse rate of policies by the company's mean rating in the 90 days before policy start."""
+    return analysis.policy_lapse_by_prior_rating(_gold(spark, folder))
+
+
+def policy_lapse_rate_by_industry_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of lapsed policies by industry at policy start and start month."""
+    return analysis.policy_lapse_rate_by_industry_month(_gold(spark, folder))
+
+
 def channel_mix_by_industry_month(spark: SparkSession, folder: str) -> DataFrame:
     """Review counts per channel by industry at review time and month."""
     return analysis.channel_mix_by_industry_month(_gold(spark, folder))
@@ -446,3 +472,8 @@ def late_policy_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def policy_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """First-to-last status changes of re-sent policies, counted per status pair."""
     return audits.policy_status_transitions(Feeds.from_parquet(spark, folder).policy_feed)
+
+
+def review_resend_rating_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """First-to-last rating changes of re-sent reviews, counted per pair."""
+    return audits.review_resend_rating_changes(Feeds.from_parquet(spark, folder).review_feed)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import half_up_mean_2, rounded_total, totals, week_start
+from stratum.functions.numbers import EXACT_BELOW
 from stratum.operators.ranking import rank_within
 from stratum.plans.gold import Gold
 
@@ -153,13 +154,44 @@ def premium_share_by_city(gold: Gold) -> DataFrame:
     per_city = per_key.join(_versions(gold, "city"), "company_key").groupBy("city").agg(
         F.try_sum("_sum").alias("_sum"), F.sum("_rough").alias("_rough"), F.sum("n").cast("bigint").alias("policy_count")
     )
-    total = per_city.agg(F.sum("_rough")).scalar()
+    # Exact sums don't depend on the order of rows; doubles are left for what is too large for them.
+    exact, rough = per_city.agg(F.try_sum("_sum").cast("double")).scalar(), per_city.agg(F.sum("_rough")).scalar()
+    share = F.when(rough < EXACT_BELOW, F.col("_sum").cast("double") / exact).otherwise(F.col("_rough") / rough)
     return per_city.select(
-        "city", "policy_count", rounded_total("_sum", "_rough").alias("premium_sum"),
-        (F.col("_rough") / total).alias("share"),
+        "city", "policy_count", rounded_total("_sum", "_rough").alias("premium_sum"), share.alias("share")
     )
 
 
+def policy_lapse_by_prior_rating(gold: Gold, days: int = 90) -> DataFrame:
+    """Lapse rate of policies by their company's mean rating in the ``days`` days before the policy's start.
+
+    Reviews and policies of a company form one sequence of days, and a window that
+    ends the day before looks back from each.  Both are first reduced to one row per
+    company and day, so a window holds at most one row per calendar day and a policy
+    counts once however many reviews precede it.
+    """
+    company = _versions(gold, "company_id")
+    lapsed = gold.fact_policy_premium.join(F.broadcast(gold.dim_policy_status.where("status = 'lapsed'").select("status_key", F.lit(1).alias("lapsed"))), "status_key", "left")
+    policies = lapsed.groupBy("company_key", "date_key").agg(F.count("*").alias("policies"), F.count("lapsed").alias("lapsed"))
+    reviews = _rating_totals(gold.fact_review, "company_key", "date_key")
+    both = reviews.unionByName(policies, allowMissingColumns=True).join(company, "company_key")
+    per_day = both.groupBy("company_id", "date_key").agg(*[F.sum(c).alias(c) for c in ("rating_sum", "review_count", "policies", "lapsed")])
+    before = Window.partitionBy("company_id").orderBy(F.unix_date(_key_to_date())).rangeBetween(-days, -1)
+    seen = per_day.select("policies", "lapsed", F.sum("rating_sum").over(before).alias("s"), F.sum("review_count").over(before).alias("n"))
+    # Half up to one decimal in whole numbers: floor((20 s + n) / 2 n) / 10.
+    rated = seen.where("policies > 0").withColumn("prior_rating", F.expr("if(n > 0, ((20 * s + n) div (2 * n)) / 10D, null)"))
+    counts = rated.groupBy("prior_rating").agg(F.sum("policies").alias("policy_count"), F.sum("lapsed").alias("lapsed_count"))
+    return counts.select("prior_rating", "policy_count", "lapsed_count", (F.col("lapsed_count") / F.col("policy_count")).alias("lapse_rate"))
+
+
+def policy_lapse_rate_by_industry_month(gold: Gold) -> DataFrame:
+    """Share of lapsed policies by the company's industry at policy start, per start month."""
+    per_key = gold.fact_policy_premium.groupBy("company_key", "status_key", _month_of().alias("_ym")).agg(F.count("*").alias("n"))
+    named = per_key.join(_versions(gold, "industry"), "company_key").join(gold.dim_policy_status, "status_key")
+    counts = named.groupBy("industry", "_ym").agg(F.sum("n").alias("policy_count"), F.sum(F.when(F.col("status") == "lapsed", F.col("n")).otherwise(0)).alias("lapsed_count"))
+    return counts.select("industry", *_year_month(), "policy_count", "lapsed_count", (F.col("lapsed_count") / F.col("policy_count")).alias("lapse_rate"))
+
+
 # --------------------------------------------------------------------------- per company
 
 
@@ -364,3 +396,54 @@ def approx_top_reviewed_companies(gold: Gold, share: float = 0.01) -> DataFrame:
         "company_id", F.col("review_count").cast("bigint").alias("review_count"),
         (F.col("review_count") / n).alias("share"),
     )
+
+
+# --------------------------------------------------------------------------- reviews and premiums side by side
+
+
+def _activity(gold: Gold, *attributes: str) -> DataFrame:
+    """Reviews and premiums per company, calendar month and the given version attributes; zero or null where there is nothing."""
+    exact, rough = _premium_totals()
+    reviews = _rating_totals(gold.fact_review, "company_key", _month_of().alias("_ym"))
+    policies = gold.fact_policy_premium.groupBy("company_key", _month_of().alias("_ym")).agg(exact, rough, F.count("*").alias("policy_count"))
+    both = reviews.unionByName(policies, allowMissingColumns=True).join(_versions(gold, "company_id", *attributes), "company_key")
+    month = F.make_date((F.col("_ym") / 100).cast("int"), (F.col("_ym") % 100).cast("int"), F.lit(1)).alias("month_start")
+    return both.groupBy("company_id", *attributes, month).agg(*_activity_sums())
+
+
+def _activity_sums() -> list[F.Column]:
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("rating_sum", "review_count", "policy_count")]
+    return [*counts, F.try_sum("_sum").alias("_sum"), F.sum("_rough").alias("_rough")]
+
+
+def review_premium_cube(gold: Gold) -> DataFrame:
+    """Reviews and premiums by industry, city and month with all subtotals; null in one of the three stands for all its values."""
+    cube = _activity(gold, "industry", "city").cube("industry", "city", "month_start")
+    cells = cube.agg(*_activity_sums(), F.count_distinct("company_id").alias("company_count"))
+    return cells.where("review_count + policy_count > 0").select(
+        "industry", "city", "month_start", "review_count", half_up_mean_2("rating_sum", "review_count").alias("avg_rating"),
+        "policy_count", rounded_total("_sum", "_rough").alias("premium_sum"), "company_count",
+    )
+
+
+def fact_company_month(gold: Gold) -> DataFrame:
+    """Every company's reviews and premiums in each month of the calendar and up to its end, quiet months included."""
+    months = gold.dim_date.agg(F.trunc(F.min("date"), "month").alias("low"), F.max("date").alias("high"))
+    low, high = months.select("low").scalar(), months.select("high").scalar()
+    # A company's versions follow each other without gaps, so one of them holds on each month's last day.
+    versions = _versions(gold, "company_id", "valid_from", "valid_to")
+    grid = versions.withColumn("month_start", F.explode(F.sequence(low, high, F.expr("interval 1 month"))))
+    last = F.last_day("month_start")
+    grid = grid.where((F.col("valid_from") <= last) & (F.col("valid_to").isNull() | (last <= F.col("valid_to"))))
+    joined = grid.join(_activity(gold), ["company_id", "month_start"], "left")
+    to_date = Window.partitionBy("company_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    amount = lambda exact, rough: F.coalesce(rounded_total(exact, rough), F.lit(0.0))
+    summed = joined.withColumns({"_sum_to_date": F.try_sum("_sum").over(to_date), "_rough_to_date": F.sum("_rough").over(to_date)})
+    return summed.select(
+        "company_id", "month_start", F.col("company_key").cast("bigint").alias("company_key"),
+        count("review_count").alias("review_count"), count("rating_sum").alias("rating_sum"), count("policy_count").alias("policy_count"),
+        amount("_sum", "_rough").alias("premium_sum"), F.sum(count("review_count")).over(to_date).alias("reviews_to_date"),
+        F.sum(count("rating_sum")).over(to_date).alias("rating_sum_to_date"), F.sum(count("policy_count")).over(to_date).alias("policies_to_date"),
+        amount("_sum_to_date", "_rough_to_date").alias("premium_to_date"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions import parse_utc_timestamp, strip_text, token
+from stratum.functions import parse_number, parse_utc_timestamp, strip_text, token
 from stratum.operators.cleaning import conform_domain
 from stratum.plans.silver import POLICY_STATUSES, UNKNOWN_STATUS, clean_company_id
 from stratum.sources.feeds import COMPANY_FIELDS, POLICY_FIELDS, REVIEW_FIELDS, Feeds
@@ -135,3 +135,19 @@ def policy_status_transitions(policy_feed: DataFrame) -> DataFrame:
         F.max_by("status", "line_no").alias("last_status"),
     ).where(F.col("copies") >= 2)
     return per_policy.groupBy("first_status", "last_status").agg(F.count("*").cast("bigint").alias("policies"))
+
+
+def review_resend_rating_changes(review_feed: DataFrame) -> DataFrame:
+    """For events on two or more lines: how often each first rating became each last rating.
+
+    Ratings are cleaned as in Silver; a missing or invalid one is null, a value of its own.
+    """
+    stars = parse_number("rating")
+    lines = review_feed.select(
+        "line_no", strip_text("event_id").alias("event_id"), F.when(stars.between(1, 5), stars).cast("tinyint").alias("rating")
+    ).where(F.col("event_id").isNotNull())
+    per_event = lines.groupBy("event_id").agg(
+        F.min_by("rating", "line_no").alias("first_rating"), F.max_by("rating", "line_no").alias("last_rating"),
+        (F.min("line_no") < F.max("line_no")).alias("sent_again"),
+    ).where("sent_again")
+    return per_event.groupBy("first_rating", "last_rating").agg(F.count("*").cast("bigint").alias("event_count"))
