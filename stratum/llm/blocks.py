@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
+import threading
 from collections.abc import Callable
 
 import numpy as np
@@ -77,6 +79,10 @@ class Remembered(dict):
         self.keep(key, value)
         return value
 
+    def forget(self) -> None:
+        self.older = {}
+        self.clear()
+
     def keep(self, key: str, value: bytes) -> None:
         if len(key) <= self.longest:
             if len(self) >= self.room:
@@ -85,6 +91,27 @@ class Remembered(dict):
             self[key] = value
 
 
+class WhenIdle:
+    """Calls ``free`` once no task has been inside for a while: an idle Python worker gives back what it remembers."""
+
+    def __init__(self, free: Callable[[], None], seconds: float = 2.0):
+        self.free, self.seconds, self.timer = free, seconds, None
+
+    def __enter__(self) -> None:
+        if self.timer:
+            self.timer.cancel()
+
+    def _give_back(self) -> None:
+        self.free()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+    def __exit__(self, *_) -> None:
+        self.timer = threading.Timer(self.seconds, self._give_back)
+        self.timer.daemon = True
+        self.timer.start()
+
+
 def shared_file(path: str, write: bool = False):
     """A file in storage that all executors see, opened from a task.
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stratum.llm.blocks import Remembered
+from stratum.llm.blocks import Remembered, WhenIdle
 
 # The split pattern that the 50,256-token byte vocabularies were built with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,10 +56,15 @@ class ByteBpe:
         self.rank_words = [0] * ((max(ranks.values()) >> 8) + 1)
         self.pieces = Remembered(lambda piece: np.array(self.merge(piece.encode()), "<u4").tobytes(), room=400_000)
         self.words = Remembered(self._word, room=100_000)
+        self.in_use = WhenIdle(self.forget)
         # Between words with one space, the pattern always cuts before the space.
         self.plain = pattern == PATTERN
         self.odd_spaces = regex.compile(r"\s (?:\s|\Z)")
 
+    def forget(self) -> None:
+        self.pieces.forget()
+        self.words.forget()
+
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token: merges by ascending rank, leftmost first."""
         ranks = self.ranks
@@ -149,10 +154,11 @@ def encode_documents(docs: DataFrame, text_col: str = "text", ids_col: str = "id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _open(data, pattern)
-        for batch in batches:
-            for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
-                ids = [bpe.encode(text.as_py() or "") for text in part.column(text_col)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], schema=arrow)
+        with bpe.in_use:
+            for batch in batches:
+                for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
+                    ids = [bpe.encode(text.as_py() or "") for text in part.column(text_col)]
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], schema=arrow)
 
     return docs.mapInArrow(run, schema)
 

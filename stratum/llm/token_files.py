@@ -15,7 +15,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain, filterfalse
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stratum.llm.blocks import Remembered, shared_file, stage
+from stratum.llm.blocks import WhenIdle, shared_file, stage
 from stratum.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -36,6 +36,9 @@ NO_ID = np.iinfo(np.int64).min
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # A word of letters that have one form only, and the ASCII punctuation behind it: the tokenizer cuts between the two.
 SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+# Words that a worker remembers before it starts afresh; longer ones aren't kept.
+WORDS_KEPT, LONGEST_KEPT = 1_000_000, 64
+TEXTS_AT_ONCE = 100
 FILES = "part int, path string, documents bigint, tokens bigint"
 
 
@@ -47,8 +50,8 @@ def default_vocabulary() -> str:
 class WordTokenizer:
     """Encodes texts with a tokenizer that ignores case, drops white space and marks the ends of words.
 
-    Words return often, so their ids are remembered, and so are those of their
-    letters alone.  The letters that a few texts bring anew are encoded in one call.
+    Words return often, so their ids are kept, and so are those of their letters
+    alone.  The letters that some texts bring anew are encoded in one call.
     """
 
     def __init__(self, definition: str):
@@ -59,35 +62,47 @@ class WordTokenizer:
             raise ValueError("the tokenizer must mark the ends of words and ignore case")
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(ending)]] = True
-        self.parts = Remembered(self._ids)
-        self.words = Remembered(self._word, room=100_000)
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.in_use = WhenIdle(self.forget)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        found = SIMPLE.fullmatch(word)
-        if not found:
-            return self._ids(word)
-        letters, rest = found.groups()
-        return self.parts[letters.lower()] + self.parts[rest] if rest else self.parts[letters.lower()]
-
-    def _learn(self, words: Iterable[str]) -> None:
-        """Encode the letters of new words together and cut the ids where words end."""
-        found = {m[1].lower() for m in map(SIMPLE.fullmatch, words) if m}
-        new = [x for x in found if x not in self.parts and x not in self.parts.older]
-        if new:
-            ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, self.kind)
+    def _learn(self, new: Iterable[str]) -> None:
+        """Encode new words: their letters together, cut where words end, and whatever stands behind the letters."""
+        simple = []
+        for word in new:
+            if found := SIMPLE.fullmatch(word):
+                simple.append((word, found[1].lower(), found[2]))
+            else:
+                self.words[word] = self._ids(word)
+        letters = list({x for _, x, _ in simple}.difference(self.parts))
+        if letters:
+            ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, self.kind)
             data, cuts = ids.tobytes(), (np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize
-            for letters, a, b in zip(new, [0, *cuts.tolist()], cuts.tolist()):
-                self.parts.keep(letters, data[a:b])
+            self.parts.update(zip(letters, map(data.__getitem__, map(slice, [0, *cuts.tolist()], cuts.tolist()))))
+        for rest in {x for *_, x in simple}.difference(self.parts):
+            self.parts[rest] = self._ids(rest)
+        parts = self.parts
+        self.words.update((word, parts[own] + parts[rest]) for word, own, rest in simple)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; new words of all of them are learned first."""
+        if len(self.words) > WORDS_KEPT:
+            self.forget()
         split = [None if SEPARATORS.search(text) else text.split() for text in texts]
-        self._learn(set(filterfalse(self.words.__contains__, chain.from_iterable(filter(None, split)))))
+        new = set(chain.from_iterable(filter(None, split))).difference(self.words)
+        self._learn(new)
         ids = (self._ids(text) if words is None else b"".join(map(self.words.__getitem__, words)) for text, words in zip(texts, split))
-        return [np.frombuffer(x, self.kind) for x in ids]
+        out = [np.frombuffer(x, self.kind) for x in ids]
+        for word in filter(lambda w: len(w) > LONGEST_KEPT, new):
+            del self.words[word]
+            self.parts.pop(word.lower(), None)
+        return out
+
+    def forget(self) -> None:
+        self.words, self.parts = {}, {}
 
 
 @lru_cache(maxsize=1)
@@ -161,13 +176,13 @@ def write_token_files(docs: DataFrame, folder: str | None = None, id_col: str =
         end = b"" if end_id is None else np.array([end_id], tokenizer.kind).tobytes()
         part = TaskContext.get().partitionId()
         path = f"{folder}/{part:08d}-{uuid.uuid4().hex}.ids.zst"
-        for batch in batches:
-            if len(batch):
+        with tokenizer.in_use:
+            for batch in filter(len, batches):
                 out = out or TokenFileWriter(shared_file(path, write=True))
                 ids.append(batch.column(0).cast(pa.int64()).fill_null(NO_ID).to_numpy())
                 documents += len(batch)
-                for at in range(0, len(batch), 20):
-                    for own in tokenizer.encode([text.as_py() or "" for text in batch.column(1)[at : at + 20]]):
+                for at in range(0, len(batch), TEXTS_AT_ONCE):
+                    for own in tokenizer.encode([text.as_py() or "" for text in batch.column(1)[at : at + TEXTS_AT_ONCE]]):
                         out.frame(own.tobytes() + end)
         if out:
             width = int(tokenizer.kind[-1])
