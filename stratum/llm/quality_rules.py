@@ -185,11 +185,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     than ``max_repeated_percent`` percent of their words in repeated three-word
     sequences.  Others are kept unless a rule learned from ``labels`` (0: bad)
     gives a ``reason``.  The rules are learned from at most about
-    ``max_labelled`` labelled documents.  Null and empty texts fail; every row
+    ``max_labelled`` labelled documents, those that fail anyway left out.  Null and empty texts fail; every row
     of ``docs`` is judged on its own, whatever its id; columns with the names of
     results are replaced.
     """
-    rules = learn_rules(labelled_counts(docs, labels, id_col, text_col, label_col, max_labelled), "bad")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
+    rules = learn_rules(labelled_counts(docs, labels, id_col, text_col, label_col, max_labelled).where(~failed), "bad")
     judged = text_counts(docs.drop("base_failed", "reason", "kept"), text_col)
     return judged.withColumn("base_failed", failed).withColumn("reason", rules.reason()).withColumn("kept", ~F.col("base_failed") & F.col("reason").isNull())

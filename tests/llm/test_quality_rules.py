@@ -38,6 +38,16 @@ def test_learned_rules_hold_on_new_rows(spark):
     assert "PythonUDF" not in judge_quality(docs, labels)._jdf.queryExecution().toString()
 
 
+def test_texts_that_fail_anyway_teach_nothing(spark):
+    rng = random.Random(9)
+    plain = lambda i: " ".join(f"w{rng.randrange(10**6)}{'#' * (i % 6 == 0)}" for _ in range(60))
+    # Most bad texts are short; a rule about them would be spent on what the fixed rule rejects.
+    rows = [(i, "too short" if i % 2 else plain(i // 2)) for i in range(800)]
+    labels = [(i, int(i % 2 == 0 and i // 2 % 6 > 0)) for i in range(800)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(labels, "doc_id int, quality int")).collect()
+    assert {r.doc_id for r in judged if r.kept} == {i for i, good in labels if good}
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "w " * 60)], "doc_id int, text string")
     none = spark.createDataFrame([], "doc_id int, quality int")
