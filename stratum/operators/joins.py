@@ -19,7 +19,6 @@ def point_in_time_join(
     event_keys: Sequence[str] | None = None,
     tie_break: Sequence[str] = (),
     hot_share: float | None = None,
-    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Attach the version of ``key`` valid on each event's day.
 
@@ -35,8 +34,8 @@ def point_in_time_join(
     ``scd2_versions`` are, and the extra shuffle is skipped.
 
     With ``hot_share``, keys holding more than that share of all events are
-    salted: their events spread over ``salt_buckets`` join keys and their
-    versions are copied to every bucket, so a key with a third of all events
+    salted: their events spread over as many join keys as they exceed the share,
+    and their versions are copied to each, so a key with a third of all events
     is split across many tasks.  Finding the hot keys is one partially
     aggregated count; at most 1 / hot_share keys can qualify, so the list
     brought to the driver is bounded.
@@ -50,21 +49,15 @@ def point_in_time_join(
     day = events[event_day]
     cond = (events[key] == v["_v_key"]) & (day >= v["_v_from"]) & (v["_v_to"].isNull() | (day <= v["_v_to"]))
     if hot_share is not None:
-        spark = events.sparkSession
-        buckets = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         counts = events.groupBy(key).count()
         total = counts.agg(F.sum("count")).scalar()
-        hot = [r[0] for r in counts.where(F.col("count") > total * F.lit(hot_share)).select(key).collect()]
-        if hot:
-            is_hot = F.col(key).isin(*hot)
-            events = events.withColumn(
-                "_salt", F.when(is_hot, F.pmod(F.xxhash64(*events.columns), F.lit(buckets))).otherwise(F.lit(0))
-            )
-            v = v.withColumn(
-                "_v_salt",
-                F.explode(F.when(F.col("_v_key").isin(*hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                          .otherwise(F.array(F.lit(0)))),
-            )
+        shares = counts.select(key, (F.col("count") / total).alias("share")).where(F.col("share") > hot_share).collect()
+        if shares:
+            # A key is cut into pieces of about hot_share of the events each, so its versions are copied as often as needed only.
+            pieces = {r[key]: -int(-r["share"] // hot_share) for r in shares}
+            salts = lambda c: F.coalesce(F.create_map(*[F.lit(x) for item in pieces.items() for x in item])[c], F.lit(1))
+            events = events.withColumn("_salt", F.pmod(F.xxhash64(*events.columns), salts(F.col(key))))
+            v = v.withColumn("_v_salt", F.explode(F.sequence(F.lit(0), salts(F.col("_v_key")) - 1)))
             day = events[event_day]
             cond = (
                 (events[key] == v["_v_key"]) & (events["_salt"] == v["_v_salt"]) & (day >= v["_v_from"])

@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratum.plans.gold import Gold, Silver, build_gold
 from stratum.plans.silver import clean_companies, clean_policies, clean_reviews
@@ -60,11 +59,16 @@ class Warehouse:
 _OPEN: dict[tuple, Warehouse] = {}
 
 
-def _versions(spark: SparkSession, folder: str) -> frozenset:
-    """Path, size and time of each feed file; only the listing is read."""
-    paths = [f"{folder}/{name}.parquet" for name in ("company_lines", "review_feed", "policy_feed")]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return frozenset(map(tuple, files.select("path", "length", F.unix_micros("modificationTime")).collect()))
+def _versions(spark: SparkSession, folder: str) -> tuple:
+    """Size, number of files and time of change of each feed, as the file system reports them; no Spark job."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in ("company_lines", "review_feed", "policy_feed"):
+        path = hadoop.Path(f"{folder}/{name}.parquet")
+        files = path.getFileSystem(conf)
+        summary = files.getContentSummary(path)
+        found.append((summary.getLength(), summary.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(found)
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:

@@ -39,8 +39,7 @@ def test_salted_point_in_time_join_matches_plain_join(spark):
         "company_key int, company_id string, valid_from date, valid_to date",
     )
     plain = point_in_time_join(events, versions, "company_id", "day", ["company_key"]).collect()
-    salted = point_in_time_join(events, versions, "company_id", "day", ["company_key"], hot_share=0.1,
-                                salt_buckets=7)
+    salted = point_in_time_join(events, versions, "company_id", "day", ["company_key"], hot_share=0.1)
     assert "_salt" not in salted.columns
     assert sorted(plain) == sorted(salted.collect())
     assert len(plain) == 301
