@@ -7,6 +7,7 @@ from stratum.plans import incremental
 from stratum.plans.warehouse import Warehouse
 from stratum.session import scratch_path
 from stratum.sources.feeds import Feeds, REVIEW_FEED_SCHEMA
+from stratum.streaming import jobs
 from stratum.streaming.upserts import land_stream_source, read_feed_stream, upsert_stream
 
 
@@ -65,3 +66,17 @@ def test_stream_resumes_from_checkpoint(spark, data_dir):
     upsert_stream(read_feed_stream(spark, source + "/*", REVIEW_FEED_SCHEMA), table, prepare, checkpoint).awaitTermination()
     ok, msg = same_rows(wh.silver.reviews.collect(), incremental.silver_review_view(table.read()).collect())
     assert ok, msg
+
+
+def test_stream_job_goes_on_where_it_stopped(spark, data_dir):
+    feeds = Feeds.from_parquet(spark, str(data_dir / "sf0.001"))
+    folder, path = scratch_path(spark, "delivered"), scratch_path(spark, "stream-job")
+    feeds.company_lines.write.parquet(f"{folder}/company_lines.parquet")
+    feeds.policy_feed.write.parquet(f"{folder}/policy_feed.parquet")
+    for part in (0, 1):
+        feeds.review_feed.where(F.col("line_no") % 2 == part).coalesce(1).write.mode("append").parquet(f"{folder}/review_feed.parquet")
+        got = jobs.stream_silver_reviews(spark, folder, path)
+    ok, msg = same_rows(Warehouse(feeds).silver.reviews.collect(), got.collect())
+    assert ok, msg
+    progress = spark.read.text(f"{path}/progress/commits/*")
+    assert progress.select("_metadata.file_name").distinct().count() == 2
