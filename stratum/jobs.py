@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators.quality import enforce
 from stratum.operators.sampling import sample_exact as draw_exact
-from stratum.plans import analysis, audits, checks, incremental, landing, marts, refresh, restatement, silver, views
+from stratum.plans import analysis, audits, checks, incremental, landing, marts, refresh, restatement, silver, silver_history, views
 from stratum.plans import scd2_merge
 from stratum.plans.gold import backdate_floor, quality_gate
 from stratum.plans.incremental_refresh import StoredWarehouse
@@ -188,6 +188,22 @@ def incremental_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime =
     return stored.refresh(feeds.landed(since=cutoff))
 
 
+def withdraw_delivery(spark: SparkSession, folder: str, landed_from: dt.datetime = dt.datetime(2025, 9, 1),
+                      landed_until: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
+    """A stored warehouse without the lines of a faulty delivery; every review and policy fact this changed."""
+    feeds = Feeds.from_parquet(spark, folder)
+    stored = StoredWarehouse(spark, scratch_path(spark, "stored-warehouse"))
+    stored.refresh(feeds)
+    return stored.withdraw(feeds, landed_from, landed_until)
+
+
+def silver_housekeeping(spark: SparkSession, folder: str, keep: int = 12) -> DataFrame:
+    """Silver loaded month by month, then tidied; row counts of the ``keep`` latest versions, which stay readable."""
+    history = silver_history.load_by_month(spark, Feeds.from_parquet(spark, folder), scratch_path(spark, "silver-history"))
+    history.tables.tidy(keep)
+    return silver_history.version_counts(history)
+
+
 def resume_from_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild Gold and marts from stored Silver only; (layer, table_name, row_count)."""
     root = scratch_path(spark, "warehouse")

@@ -13,10 +13,14 @@ A refresh touches what the new lines can change and leaves the rest in place:
    run, and all tables are published together.
 
 Taking the same lines again finds nothing new, so nothing is rewritten.
+
+A faulty delivery can be withdrawn: its ids and companies are then the affected
+ones, and what remains of the feeds decides about them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
@@ -72,19 +76,22 @@ REVIEWS = FactTable("reviews", "fact_review", "event_id", tuple(REVIEW_COLUMNS),
 POLICIES = FactTable("policies", "fact_policy_premium", "policy_id", tuple(POLICY_COLUMNS), "start_date", "status", "dim_policy_status", "status_key", "status", "premium_amount")
 
 
-def compare(name: str, before: DataFrame | None, after: DataFrame, keys: list[str]) -> DataFrame:
-    """(table_name, inserted, updated, deleted) between two states, rows matched on ``keys``."""
+def differences(before: DataFrame | None, after: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows, matched on ``keys``, that two states don't share; ``effect`` is inserted, updated or deleted."""
     values = [c for c in after.columns if c not in keys]
     before = after.limit(0) if before is None else before
     old = before.select(*keys, F.struct(*values).alias("_old"))
-    new = after.select(*keys, F.struct(*values).alias("_new"))
-    met = old.join(new, same_keys(old, new, keys), "full")
-    counts = {
-        "inserted": F.col("_old").isNull(),
-        "updated": F.col("_old").isNotNull() & F.col("_new").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new")),
-        "deleted": F.col("_new").isNull(),
-    }
-    return met.agg(*[F.count_if(c).cast("bigint").alias(k) for k, c in counts.items()]).select(F.lit(name).alias("table_name"), *counts)
+    new = after.select(*[F.col(k).alias(f"_new_{k}") for k in keys], F.struct(*values).alias("_new"))
+    matched = reduce(lambda x, y: x & y, [old[k].eqNullSafe(new[f"_new_{k}"]) for k in keys])
+    effect = F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNull(), "deleted").when(~F.col("_old").eqNullSafe(F.col("_new")), "updated")
+    met = old.join(new, matched, "full").withColumn("effect", effect).where("effect is not null")
+    return met.select(*[F.when(F.col("_old").isNull(), F.col(f"_new_{k}")).otherwise(F.col(k)).alias(k) for k in keys], "effect")
+
+
+def compare(name: str, before: DataFrame | None, after: DataFrame, keys: list[str]) -> DataFrame:
+    """(table_name, inserted, updated, deleted) between two states, rows matched on ``keys``."""
+    counts = [F.count_if(F.col("effect") == e).cast("bigint").alias(e) for e in ("inserted", "updated", "deleted")]
+    return differences(before, after, keys).agg(*counts).select(F.lit(name).alias("table_name"), "inserted", "updated", "deleted")
 
 
 def _of(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
@@ -139,22 +146,60 @@ class StoredWarehouse:
         old_versions = companies.read()
         news = companies.take(feeds.bronze_companies)
         moved = self._moved(old_versions, companies.read(), news)
-        lines = {REVIEWS: normalize_reviews(feeds.review_feed), POLICIES: normalize_policies(feeds.policy_feed)}
-        affected = {table: self._update_silver(table, rows, moved) for table, rows in lines.items()}
+        affected = {table: self._update_silver(table, self._newer(table, lines), moved) for table, lines in self._lines(feeds).items()}
         changes = []
-        if old_gold is None or news is not None or any(part["rows"] for part, _, _ in affected.values()):
-            changes += [change for *_, change in affected.values()]
-            self._update_lookups()
-            changes += [self._update_fact(table, rows, old_gold) for table, (_, rows, _) in affected.items()]
-            gold = self.gold()
-            enforce(quality_gate(gold), ["check", "table_name", "column_name"])
-            for name, rows in run_sql_marts(self.spark, gold).items():
-                stored = self.tables.replace(name, rows)
-                write_csv(stored, self.tables.parts(name)[0]["path"] + ".csv")
-                changes.append(compare(name, before[name], stored, MART_KEYS[name]))
-            self.tables.publish()
+        if old_gold is None or news is not None or any(part["rows"] for part, *_ in affected.values()):
+            changes += [compare(table.silver, old, new, [table.key]) for table, (_, _, old, new) in affected.items()]
+            facts = self._update_gold(affected, old_gold)
+            changes += [compare(table.fact, old, new, [table.key]) for table, (old, new) in facts.items()]
+            changes += [compare(name, before[name], rows, MART_KEYS[name]) for name, rows in self.marts().items()]
         return self._report(before, changes)
 
+    def withdraw(self, feeds: Feeds, since: dt.datetime, until: dt.datetime) -> DataFrame:
+        """Take lines that landed from ``since`` on and before ``until`` back out, and publish; the facts this changed.
+
+        ``feeds`` are all lines delivered.  Afterwards the tables hold what the remaining
+        lines give: an earlier copy that a withdrawn line had replaced counts again.
+        Columns: table_name, id (of the review or policy) and effect, which is removed,
+        restored (there only afterwards) or changed.  Withdrawing the same lines again
+        changes nothing.
+        """
+        old_gold, gone, left = self.gold(), feeds.landed(since, until), feeds.without(since, until)
+        none = self.spark.createDataFrame([], "table_name string, id string, effect string")
+        if old_gold is None:
+            return none
+        companies = CompanyDimension(self.spark, self.root, tables=self.tables)
+        old_versions = companies.read()
+        news = companies.withdraw(gone.bronze_companies, left.bronze_companies)
+        moved = self._moved(old_versions, companies.read(), news)
+        withdrawn, remaining = self._lines(gone), self._lines(left)
+        affected = {table: self._update_silver(table, self._without(table, withdrawn[table], remaining[table]), moved) for table in withdrawn}
+        if news is None and not any(part["rows"] for part, *_ in affected.values()):
+            return none
+        effects = F.when(F.col("effect") == "deleted", "removed").when(F.col("effect") == "inserted", "restored").otherwise("changed")
+        changes = [differences(old, new, [table.key]).select(F.lit(table.fact), table.key, effects)
+                   for table, (old, new) in self._update_gold(affected, old_gold).items()]
+        return reduce(DataFrame.union, changes, none)
+
+    def _lines(self, feeds: Feeds) -> dict[FactTable, DataFrame]:
+        """Cleaned review and policy lines that have an id."""
+        policies = normalize_policies(feeds.policy_feed).withColumn("status", conform_domain("status", POLICY_STATUSES, UNKNOWN_STATUS))
+        return {table: rows.where(F.col(table.key).isNotNull()) for table, rows in ((REVIEWS, normalize_reviews(feeds.review_feed)), (POLICIES, policies))}
+
+    def _update_gold(self, affected: dict[FactTable, tuple], old_gold: Gold | None) -> dict[FactTable, tuple[DataFrame | None, DataFrame]]:
+        """Bring lookups, facts and marts in line with Silver, run the gate and publish.
+
+        Returns what the affected facts stood for before and stand for now.
+        """
+        self._update_lookups()
+        facts = {table: self._update_fact(table, rows, old_gold) for table, (_, rows, *_) in affected.items()}
+        gold = self.gold()
+        enforce(quality_gate(gold), ["check", "table_name", "column_name"])
+        for name, rows in run_sql_marts(self.spark, gold).items():
+            write_csv(self.tables.replace(name, rows), self.tables.parts(name)[0]["path"] + ".csv")
+        self.tables.publish()
+        return facts
+
     def _state(self) -> dict[str, DataFrame | None]:
         return {t.silver: self.silver(t) for t in (REVIEWS, POLICIES)} | {t.fact: self.fact(t) for t in (REVIEWS, POLICIES)} | self.marts()
 
@@ -169,14 +214,29 @@ class StoredWarehouse:
             new = new.exceptAll(old).union(old.exceptAll(new))
         return self.tables.write("batches", new.select("company_id").distinct())[1]
 
-    def _update_silver(self, table: FactTable, lines: DataFrame, moved: DataFrame) -> tuple[dict, DataFrame, DataFrame]:
-        """Store the last copies of affected rows anew; that part, its rows, and what changed."""
-        tables, key, stored = self.tables, [table.key], self.tables.read(table.silver)
-        if table is POLICIES:
-            lines = lines.withColumn("status", conform_domain("status", POLICY_STATUSES, UNKNOWN_STATUS))
-        _, latest = tables.write("batches", keep_last(lines.where(F.col(table.key).isNotNull()), key, "line_no"))
-        _, rows = tables.write("batches", later_rows(latest, stored, key, "line_no"))
-        old = None
+    def _newer(self, table: FactTable, lines: DataFrame) -> DataFrame:
+        """The last copies among ``lines`` that are later than the stored ones."""
+        _, latest = self.tables.write("batches", keep_last(lines, [table.key], "line_no"))
+        return self.tables.write("batches", later_rows(latest, self.tables.read(table.silver), [table.key], "line_no"))[1]
+
+    def _without(self, table: FactTable, withdrawn: DataFrame, remaining: DataFrame) -> DataFrame:
+        """The last remaining copies of ids for which a withdrawn line counted.
+
+        An id without any keeps a row that holds nothing else and gives way to every later line.
+        """
+        stored = self.tables.read(table.silver)
+        counted = stored.join(withdrawn.select("line_no").distinct(), "line_no", "left_semi")
+        _, ids = self.tables.write("batches", counted.select(table.key))
+        latest = keep_last(_of(remaining, ids, table.key), [table.key], "line_no")
+        rows = ids.join(latest, table.key, "left").withColumn("line_no", F.coalesce("line_no", F.lit(-1).cast("bigint")))
+        return self.tables.write("batches", rows.select(*remaining.columns))[1]
+
+    def _update_silver(self, table: FactTable, rows: DataFrame, moved: DataFrame) -> tuple[dict, DataFrame, DataFrame | None, DataFrame]:
+        """Store ``rows`` in place of earlier copies, and check those of moved companies again.
+
+        Returns the part written, its rows, and the valid ones before and after.
+        """
+        tables, key, stored, old = self.tables, [table.key], self.tables.read(table.silver), None
         if stored is not None:
             # Copies that the new lines replace, and those of moved companies.
             replaced = _of(stored, rows.select(*key), table.key)
@@ -188,7 +248,7 @@ class StoredWarehouse:
         checked = rows.join(known, F.col("company_id") == F.col("_known"), "left").withColumn("_valid", F.coalesce(valid, F.lit(False))).drop("_known")
         part, checked = tables.write("batches", checked)
         tables.add(table.silver, key, checked)
-        return part, checked, compare(table.silver, old and self._valid(table, old), self._valid(table, checked), key)
+        return part, checked, old and self._valid(table, old), self._valid(table, checked)
 
     def _update_lookups(self) -> None:
         """Lookup dimensions and calendar from one pass over each Silver table; values keep their keys."""
@@ -206,8 +266,8 @@ class StoredWarehouse:
             self.tables.replace(table.lookup, fresh if old is None else _of(old, names, table.lookup_name).union(fresh))
         self.tables.replace("dim_date", date_dimension(days[0].union(days[1])))
 
-    def _update_fact(self, table: FactTable, rows: DataFrame, old_gold: Gold | None) -> DataFrame:
-        """Work out the facts of affected Silver rows and store them; what changed."""
+    def _update_fact(self, table: FactTable, rows: DataFrame, old_gold: Gold | None) -> tuple[DataFrame | None, DataFrame]:
+        """Work out the facts of affected Silver rows and store them; what they stood for before and stand for now."""
         tables, gold, valid = self.tables, self.gold(), self._valid(table, rows)
         if table is REVIEWS:
             fact = build_fact_review(Silver(None, valid, None), gold.dim_company, gold.dim_channel)
@@ -226,7 +286,7 @@ class StoredWarehouse:
         if old is not None:
             change = change.union(old.join(fact.select(table.key), table.key, "left_anti").select(*fact.columns, F.lit(True)))
         tables.add(table.fact, [table.key], change)
-        return compare(table.fact, old and self._described(table, old, old_gold), self._described(table, fact, gold), [table.key])
+        return old and self._described(table, old, old_gold), self._described(table, fact, gold)
 
     def _described(self, table: FactTable, fact: DataFrame, gold: Gold) -> DataFrame:
         """Facts with what their keys stand for in place of the keys."""

@@ -67,20 +67,46 @@ class CompanyDimension:
             return None
         tables.add("companies", COMPANY_COLUMNS, news)
         ids = news.select("company_id").distinct()
-        of_these = lambda df: df.join(ids, same_keys(df, ids, ["company_id"]), "left_semi")
-        versions = scd2_versions(of_these(tables.read("companies")), "company_id", TRACKED, "created_at", "line_no")
+        tables.add("dim_company", ["company_id"], self._versions(ids, before))
+        return ids
+
+    def withdraw(self, withdrawn: DataFrame, left: DataFrame) -> DataFrame | None:
+        """Work out companies anew whose Bronze lines were ``withdrawn``, from the lines ``left``.
+
+        Nothing is published.  Returns the ids of companies with another history than
+        before, None if there are none.
+        """
+        tables, before, stored = self.tables, self.tables.read("dim_company"), self.tables.read("companies")
+        named = clean_companies(withdrawn).select("company_id").distinct()
+        _, history = tables.write("batches", self._of(clean_companies(left), named))
+        known = self._of(stored, named)
+        part, ids = tables.write("batches", known.exceptAll(history).union(history.exceptAll(known)).select("company_id").distinct())
+        if not part["rows"]:
+            return None
+        others = lambda df: df.join(ids, "company_id", "left_anti").select(*df.columns)
+        tables.replace("companies", others(stored).unionByName(self._of(history, ids)))
+        tables.replace("dim_company", others(before).unionByName(self._versions(ids, before)))
+        return ids
+
+    @staticmethod
+    def _of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows.join(ids, same_keys(rows, ids, ["company_id"]), "left_semi")
+
+    def _versions(self, ids: DataFrame, before: DataFrame | None) -> DataFrame:
+        """The versions of some companies by their stored history; those in ``before`` keep their keys."""
+        tables = self.tables
+        versions = scd2_versions(self._of(tables.read("companies"), ids), "company_id", TRACKED, "created_at", "line_no")
         order = Window.partitionBy("company_id").orderBy("_ts", "_seq")
         versions = versions.withColumn("_first", F.row_number().over(order) == 1)
         if before is None:
             keyed = dense_keys(versions, ["company_id", "valid_from", "_ts", "_seq"], "company_key", "int")
         else:
             top = before.agg(F.coalesce(F.max("company_key"), F.lit(0))).first()[0]
-            _, known = tables.write("batches", versions.join(of_these(before).select(*SAME_VERSION, "company_key"), SAME_VERSION, "left"))
+            _, known = tables.write("batches", versions.join(self._of(before, ids).select(*SAME_VERSION, "company_key"), SAME_VERSION, "left"))
             fresh = known.where("company_key is null").drop("company_key")
             fresh = dense_keys(fresh, ["company_id", "valid_from", "_ts", "_seq"], "company_key", "int")
             keyed = fresh.withColumn("company_key", F.col("company_key") + top).unionByName(known.where("company_key is not null"))
-        tables.add("dim_company", ["company_id"], keyed.select(*DIM_COLUMNS, "_ts", "_first"))
-        return ids
+        return keyed.select(*DIM_COLUMNS, "_ts", "_first")
 
 
 def landing_batches(bronze: DataFrame, period: str = "day") -> list[dt.date]:

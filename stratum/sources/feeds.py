@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -54,6 +54,17 @@ def parse_company_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def _landed(since: dt.datetime | None, until: dt.datetime | None) -> Column:
+    # A wall-clock time, compared with ``landed_at`` without any time zone.
+    moment = lambda t: F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+    within = F.lit(True)
+    if since:
+        within = within & (F.col("landed_at") >= moment(since))
+    if until:
+        within = within & (F.col("landed_at") < moment(until))
+    return within
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The three raw feeds as DataFrames (``company_lines`` holds unparsed JSON lines)."""
@@ -74,14 +85,14 @@ class Feeds:
 
     def landed(self, since: dt.datetime | None = None, until: dt.datetime | None = None) -> "Feeds":
         """The lines that landed from ``since`` on and before ``until`` (UTC)."""
-        # A wall-clock time, compared with ``landed_at`` without any time zone.
-        moment = lambda t: F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
-        within = F.lit(True)
-        if since:
-            within = within & (F.col("landed_at") >= moment(since))
-        if until:
-            within = within & (F.col("landed_at") < moment(until))
-        return Feeds(*(feed.where(within) for feed in (self.company_lines, self.review_feed, self.policy_feed)))
+        return self._where(_landed(since, until))
+
+    def without(self, since: dt.datetime, until: dt.datetime) -> "Feeds":
+        """The lines that landed before ``since`` or from ``until`` on (UTC)."""
+        return self._where(~_landed(since, until))
+
+    def _where(self, condition: Column) -> "Feeds":
+        return Feeds(*(feed.where(condition) for feed in (self.company_lines, self.review_feed, self.policy_feed)))
 
     @property
     def bronze_companies(self) -> DataFrame:

@@ -48,6 +48,19 @@ def landed(spark):
                  spark.createDataFrame([(i, t, *x) for i, (t, x) in enumerate(POLICY_LINES)], POLICY_FEED_SCHEMA))
 
 
+def check_equals_full_build(spark, stored, feeds):
+    full = Warehouse(feeds)
+    gold, own = full.gold, stored.gold()
+    assert same_rows(full.silver.reviews.collect(), stored.silver(REVIEWS).collect())[0]
+    assert same_rows(full.silver.policies.collect(), stored.silver(POLICIES).collect())[0]
+    assert same_rows(gold.dim_date.collect(), own.dim_date.collect())[0]
+    for name in ("dim_company", "dim_channel", "dim_policy_status"):
+        assert same_rows(getattr(gold, name).drop(*[c for c in getattr(gold, name).columns if c.endswith("_key")]).collect(),
+                         getattr(own, name).drop(*[c for c in getattr(own, name).columns if c.endswith("_key")]).collect())[0], name
+    for name in MART_KEYS:
+        assert same_rows(marts.mart(spark, gold, name).collect(), stored.marts()[name].collect())[0], name
+
+
 def test_later_lines_restate_earlier_facts(spark, monkeypatch):
     feeds = landed(spark)
     stored = StoredWarehouse(spark, scratch_path(spark, "stored"))
@@ -72,16 +85,7 @@ def test_later_lines_restate_earlier_facts(spark, monkeypatch):
     assert report["fact_policy_premium"] == (2, 1, 2, 0, 3)  # P1 moves
     assert report["premium_sum_by_city_month"] == (2, 1, 1, 1, 2)  # Oslo becomes Bergen, Lund grows
 
-    full = Warehouse(feeds)
-    gold, own = full.gold, stored.gold()
-    assert same_rows(full.silver.reviews.collect(), stored.silver(REVIEWS).collect())[0]
-    assert same_rows(full.silver.policies.collect(), stored.silver(POLICIES).collect())[0]
-    assert same_rows(gold.dim_date.collect(), own.dim_date.collect())[0]
-    for name in ("dim_company", "dim_channel", "dim_policy_status"):
-        assert same_rows(getattr(gold, name).drop(*[c for c in getattr(gold, name).columns if c.endswith("_key")]).collect(),
-                         getattr(own, name).drop(*[c for c in getattr(own, name).columns if c.endswith("_key")]).collect())[0], name
-    for name in MART_KEYS:
-        assert same_rows(marts.mart(spark, gold, name).collect(), stored.marts()[name].collect())[0], name
+    check_equals_full_build(spark, stored, feeds)
     path = stored.tables.parts("avg_rating_by_industry")[0]["path"]
     assert spark.read.option("header", True).csv(path + ".csv").count() == 2
 
@@ -91,6 +95,30 @@ def test_later_lines_restate_earlier_facts(spark, monkeypatch):
     assert again.tables.parts("fact_review") == parts
 
 
+def test_withdrawn_lines_leave_no_trace(spark):
+    feeds = landed(spark)
+    stored = StoredWarehouse(spark, scratch_path(spark, "stored"))
+    assert stored.withdraw(feeds, CUTOFF, dt.datetime(2025, 5, 1)).count() == 0  # nothing stored yet
+    stored.refresh(feeds)
+    changed = stored.withdraw(feeds, CUTOFF, dt.datetime(2025, 5, 1)).collect()
+    assert sorted(map(tuple, changed)) == [
+        ("fact_policy_premium", "P1", "changed"),  # back to Oslo
+        ("fact_policy_premium", "P2", "changed"),
+        ("fact_policy_premium", "P3", "removed"),
+        ("fact_review", "E2", "changed"),
+        ("fact_review", "E3", "changed"),
+        ("fact_review", "E4", "removed"),  # its company is unknown again
+        ("fact_review", "E5", "restored"),  # the copy that made it invalid is gone
+        ("fact_review", "E6", "removed"),
+    ]
+    check_equals_full_build(spark, StoredWarehouse(spark, stored.root), feeds.landed(until=CUTOFF))
+    parts = stored.tables.parts("fact_review")
+    assert stored.withdraw(feeds, CUTOFF, dt.datetime(2025, 5, 1)).count() == 0
+    assert StoredWarehouse(spark, stored.root).tables.parts("fact_review") == parts
+    stored.refresh(feeds.landed(since=CUTOFF))  # delivered again
+    check_equals_full_build(spark, stored, feeds)
+
+
 def test_premiums_as_published_at_month_end(spark):
     feeds = landed(spark)
     final = marts.mart(spark, Warehouse(feeds).gold, "premium_sum_by_city_month")
