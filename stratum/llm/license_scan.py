@@ -3,9 +3,14 @@
 A stretch of text matches a template when it holds at least ``threshold`` of the
 template's distinct words within little more than the template's length.  This is
 an exact set-similarity join: words are ordered by how often the corpus uses
-them, and a match must hold one of a template's few rarest words (its prefix).
-Texts without any are settled at once.  For the others, only places of template
-words are looked at, so that the work follows their number.
+them, and three filters settle what can't match before windows are compared:
+
+* prefix: a match holds one of the template's few rarest words;
+* length: the text holds as many different template words as a match needs;
+* position: taken as the rarest word of a match, a prefix word leaves only the
+  words behind it in that order, and enough of them must stand close by.
+
+Only places of template words are looked at, so that the work follows their number.
 """
 
 from __future__ import annotations
@@ -55,30 +60,47 @@ def phrase_places(words: list[bytes], phrases: Mapping[str, str]) -> tuple[list[
     return places, labels
 
 
+def windows(places: list[tuple[int, int]], before: int, after: int) -> Iterator[tuple[int, int, Counter[int]]]:
+    """For each (place, rank), which places are less than ``before`` ahead of it or ``after`` behind it, and their ranks.
+
+    The places are a range of the list, and the ranks are those found at least once.
+    """
+    held, left, right = Counter(), 0, 0
+    for at, _ in places:
+        while right < len(places) and places[right][0] < at + after:
+            held[places[right][1]] += 1
+            right += 1
+        while places[left][0] <= at - before:
+            held[places[left][1]] -= 1
+            if not held[places[left][1]]:
+                del held[places[left][1]]
+            left += 1
+        yield left, right, held
+
+
 class Template:
-    """A notice's distinct words, how many a match needs, and how many words it may span."""
+    """A notice's distinct words by rank, rarest first, how many a match needs, and how many words it may span."""
 
     def __init__(self, label: str, text: str, frequency: Mapping[bytes, int], threshold: float, slack: float):
         words = words_of(text)
-        self.label, self.words = label, frozenset(words)
-        self.needed = ceil(threshold * len(self.words) - 1e-9)
+        rarest = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
+        self.label, self.ranks = label, {w: i for i, w in enumerate(rarest)}
+        self.needed = ceil(threshold * len(rarest) - 1e-9)
         self.span = ceil(slack * len(words))
-        rarest = sorted(self.words, key=lambda w: (frequency.get(w, 0), w))
-        self.prefix = frozenset(rarest[: len(self.words) - self.needed + 1])
-
-    def best(self, places: list[tuple[int, bytes]]) -> float:
-        """The largest share of the words within ``span`` words, given the places of any template's words."""
-        own = [(at, w) for at, w in places if w in self.words]
-        held, most, left = Counter(), 0, 0
-        for at, word in own:
-            held[word] += 1
-            while own[left][0] <= at - self.span:
-                held[own[left][1]] -= 1
-                if not held[own[left][1]]:
-                    del held[own[left][1]]
-                left += 1
-            most = max(most, len(held))
-        return most / len(self.words)
+        self.prefix = frozenset(rarest[: len(rarest) - self.needed + 1])
+
+    def match(self, places: list[tuple[int, bytes]]) -> float:
+        """The largest share of the words within ``span`` words, 0 if no match; ``places`` are those of any template's words."""
+        own = [(at, self.ranks[w]) for at, w in places if w in self.ranks]
+        if len({rank for _, rank in own}) < self.needed:
+            return 0.0
+        near, done = [], 0
+        for (_, rank), (left, right, held) in zip(own, windows(own, self.span, self.span)):
+            if rank < len(self.prefix) and len(held) - sum(r in held for r in range(rank)) >= self.needed:
+                near += own[max(left, done) : right]
+                done = right
+        most = max((len(held) for *_, held in windows(near, self.span, 1)), default=0)
+        return most / len(self.ranks) if most >= self.needed else 0.0
 
 
 def word_frequencies(docs: DataFrame, text_col: str, wanted: frozenset[bytes]) -> dict[bytes, int]:
@@ -101,9 +123,9 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", templates: Mapping[st
 
     ``n_base`` counts the places of ``phrases``, ``first_word`` and ``last_word``
     are the first and last of them (words from 0; null if none).  ``labels`` adds
-    the labels of the templates matched, ``score`` is the largest share of a
-    template's words found, among templates whose prefix the text touches.  Both
-    label columns are sorted and comma-joined.  Null and empty texts have no
+    the labels of the templates matched.  ``score`` is 1 where a phrase stands, else
+    the largest share of its words that a matched template has there.  Both label
+    columns are sorted and comma-joined.  Null and empty texts have no
     words, no labels and score 0; columns with the names of results are replaced.
     """
     wanted = frozenset(w for texts in templates.values() for text in texts for w in words_of(text))
@@ -117,15 +139,14 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", templates: Mapping[st
     def scan(text: str | None) -> tuple:
         words = words_of(text)
         places, base = phrase_places(words, phrases)
-        labels, score = set(base), 0.0
+        labels, score = set(base), float(bool(base))
         if found := prefixes.intersection(words):
             marked = [(at, w) for at, w in enumerate(words) if w in wanted]
             for rule in rules:
                 if not found.isdisjoint(rule.prefix):
-                    share = rule.best(marked)
-                    score = max(score, share)
-                    if share * len(rule.words) >= rule.needed:
+                    if share := rule.match(marked):
                         labels.add(rule.label)
+                        score = max(score, share)
         return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,14 +14,17 @@ def brute_force(text, threshold=0.9, slack=1.25):
     words = plain_words(text)
     places = [(i, label) for phrase, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
     labels = {label for _, label in places}
+    score = float(bool(places))
     for label, texts in TEMPLATES.items():
         for template in texts:
             own = plain_words(template)
             span = -int(-slack * len(own) // 1)
-            if any(len(set(words[i : i + span]) & set(own)) >= threshold * len(set(own)) - 1e-9 for i in range(len(words))):
+            most = max((len(set(words[i : i + span]) & set(own)) for i in range(len(words))), default=0)
+            if most >= threshold * len(set(own)) - 1e-9:
                 labels.add(label)
+                score = max(score, most / len(set(own)))
     at = [i for i, _ in places]
-    return len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({label for _, label in places})), ",".join(sorted(labels))
+    return len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({label for _, label in places})), ",".join(sorted(labels)), score
 
 
 def test_equals_brute_force(spark):
@@ -41,10 +44,9 @@ def test_equals_brute_force(spark):
     assert len(got) == len(rows)
     for r in got:
         if len(r.text or "") < 50_000:
-            assert tuple(r)[2:8] == brute_force(r.text)
+            assert tuple(r)[2:9] == brute_force(r.text)
         else:
             assert (r.n_base, r.first_word, r.last_word, r.labels) == (5000, 0, 9998, "mit")
-        assert 0 <= r.score <= 1
     assert scan_licenses(spark.createDataFrame([], "text string")).count() == 0
 
 
