@@ -56,9 +56,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a mix of all sources takes from each document."""
+    """How many words a mix of all sources takes from each document, and where in training (0 to 1) its copies are read.
+
+    Rows come in the order in which training first reads them, documents not taken last.
+    """
     mixed = mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("times")).alias("taken"))
+    placed = mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("times")).alias("taken"), F.col("times").alias("positions"))
+    return placed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
