@@ -34,22 +34,27 @@ def scd2_versions(
     Output: key, tracked..., valid_from, valid_to, is_current, _ts, _seq
     (``_ts``/``_seq`` give the snapshot order for numbering the versions).
     The same-day collapse is a partially aggregated group-by, so a key
-    re-sending the same snapshot very many times reaches the window as at most
-    one row per distinct (day, values); the lag, filter and lead then share one
-    shuffle and one sort on ``key``.
+    re-sending the same snapshot very many times reaches the windows as at most
+    one row per distinct (day, values).  Only the first and the last snapshot of a
+    day can depend on other days; those between are versions of one day whatever
+    surrounds them, so each is a group of its own.  What has to be ordered per key
+    is therefore limited by the calendar, not by the number of its snapshots.
     """
     daily = snapshots.groupBy(F.col(key), F.col(effective).cast("date").alias("_day"), *tracked).agg(
         F.max(F.struct(F.col(effective).alias("ts"), F.col(order_col).alias("seq"))).alias("_pos")
     )
     daily = daily.select(key, "_day", *tracked, F.col("_pos.ts").alias("_ts"), F.col("_pos.seq").alias("_seq"))
-    w = Window.partitionBy(key).orderBy("_ts", "_seq")
+    of_day = Window.partitionBy(key, "_day").orderBy("_ts", "_seq")
+    # Snapshots of one day differ in their values, so each follows a different one.
+    between = F.lag(F.lit(1)).over(of_day).isNotNull() & F.lead(F.lit(1)).over(of_day).isNotNull()
+    daily = daily.withColumn("_between", between).withColumn("_alone", F.when(F.col("_between"), F.col("_seq")))
+    w = Window.partitionBy(key, "_alone").orderBy("_ts", "_seq")
     values = F.struct(*[F.col(c) for c in tracked])
-    previous = F.lag(values).over(w)
-    opened = daily.withColumn("_prev", previous).where(
-        F.col("_prev").isNull() | ~values.eqNullSafe(F.col("_prev"))
+    opened = daily.withColumn("_prev", F.lag(values).over(w)).where(
+        F.col("_between") | F.col("_prev").isNull() | ~values.eqNullSafe(F.col("_prev"))
     )
-    next_day = F.lead("_day").over(w)
-    first = F.row_number().over(w) == 1
+    next_day = F.when(F.col("_between"), F.col("_day")).otherwise(F.lead("_day").over(w))
+    first = ~F.col("_between") & (F.row_number().over(w) == 1)
     start = F.least(F.col("_day"), floor) if floor is not None else F.col("_day")
     return opened.select(
         key,

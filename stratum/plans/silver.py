@@ -7,7 +7,7 @@ last copy is invalid therefore disappears even when an earlier copy was valid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import fullmatch, parse_number, parse_utc_timestamp, strip_text, token
@@ -22,6 +22,8 @@ POLICY_COLUMNS = ["policy_id", "company_id", "premium_amount", "start_date", "st
 POLICY_STATUSES = ("active", "lapsed", "cancelled", "pending")
 UNKNOWN_STATUS = "unknown"
 
+LINES_PER_BLOCK = 1_000_000
+
 
 def clean_company_id(c) -> F.Column:
     return F.upper(strip_text(c))
@@ -130,22 +132,27 @@ def clean_reviews(feed: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def _tag_lines(rows: DataFrame, key: str, companies: DataFrame) -> DataFrame:
-    """Distinct normalised feed lines joined with the last line_no of their id and company validity.
+    """Distinct normalised feed lines; ``_superseded`` where a later line has the same id, ``_cid`` null for unknown companies.
 
-    The last copy per id is a partially aggregated max, and the lines meet it
-    in an equi-join, so an id repeated on very many lines never sits in one
-    window partition.
+    The feed is read once.  The last line of an id is looked for among
+    ``LINES_PER_BLOCK`` lines first, then among the last ones of all blocks, so an
+    id repeated on very many lines is spread over as many tasks as it has blocks.
+    Lines already known to be superseded and lines without an id are groups of
+    their own in the second step.
     """
-    # Lines repeated under one line_no are identical copies, so a hash distinct suffices.
-    lines = rows.distinct()
-    last = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("line_no").alias("_last"))
+    alone = F.when(F.col(key).isNull(), F.col("line_no"))
+    lines = rows.withColumn("_block", F.coalesce(alone, F.floor(F.col("line_no") / LINES_PER_BLOCK)))
+    in_block = Window.partitionBy(key, "_block").orderBy(F.col("line_no").desc())
+    lines = lines.withColumn("_later", F.lag("line_no").over(in_block))
+    # Lines repeated under one line_no are identical copies and stand next to each other.
+    lines = lines.where(F.col("_later").isNull() | (F.col("_later") != F.col("line_no")))
+    lines = lines.withColumn("_alone", F.when(F.col("_later").isNotNull(), F.col("line_no")).otherwise(alone))
+    over_blocks = Window.partitionBy(key, "_alone").orderBy(F.col("line_no").desc())
+    lines = lines.withColumn("_superseded", F.coalesce("_later", F.lag("line_no").over(over_blocks)).isNotNull())
     # At most a million ids of seven characters: the id pattern allows no more.  Broadcast,
     # they leave the rows of a company with very many in place.
     ids = F.broadcast(companies.select(F.col("company_id").alias("_cid")).distinct())
-    # Lines without an id match nothing; a text of their own each spreads them over the tasks.
-    match = F.coalesce(F.col(key), F.concat(F.lit("-"), F.col("line_no").cast("string")))
-    last = last.withColumnRenamed(key, "_match")
-    return lines.join(last, match == F.col("_match"), "left").drop("_match").join(ids, F.col("company_id") == F.col("_cid"), "left")
+    return lines.join(ids, F.col("company_id") == F.col("_cid"), "left")
 
 
 def review_outcomes(feed: DataFrame, companies: DataFrame) -> DataFrame:
@@ -162,7 +169,7 @@ def review_outcomes(feed: DataFrame, companies: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("event_id").isNull(), F.lit("missing_id"))
-        .when(F.col("line_no") < F.col("_last"), F.lit("superseded"))
+        .when(F.col("_superseded"), F.lit("superseded"))
         .when(~present, F.lit("missing_field"))
         .when(~F.col("rating").between(1, 5), F.lit("rating_out_of_range"))
         .when(F.col("_cid").isNull(), F.lit("unknown_company"))
@@ -244,7 +251,7 @@ def policy_outcomes(feed: DataFrame, companies: DataFrame) -> DataFrame:
     present = F.col("company_id").isNotNull() & F.col("premium_amount").isNotNull() & F.col("start_date").isNotNull()
     reason = (
         F.when(F.col("policy_id").isNull(), F.lit("missing_id"))
-        .when(F.col("line_no") < F.col("_last"), F.lit("superseded"))
+        .when(F.col("_superseded"), F.lit("superseded"))
         .when(~present, F.lit("missing_field"))
         .when(F.col("premium_amount") <= 0, F.lit("non_positive_premium"))
         .when(F.col("_cid").isNull(), F.lit("unknown_company"))
