@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import gc
+import itertools
 import pickle
 import threading
 from collections.abc import Callable
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,24 @@ def stage(df: DataFrame, purpose: str, codec: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def any_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let the table given to an operator have columns named like the operator's working columns.
+
+    Working columns begin with an underscore.  Columns of the table that do so have
+    other names while the operator runs, also where an argument names them.
+    """
+
+    @wraps(operator)
+    def run(table: DataFrame, *args, **kwargs) -> DataFrame:
+        free = (name for i in itertools.count() if (name := f"given_{i}") not in table.columns)
+        new = {c: next(free) for c in table.columns if c.startswith("_")}
+        renamed = lambda x: new.get(x, x) if isinstance(x, str) else x
+        out = operator(table.withColumnsRenamed(new), *map(renamed, args), **{k: renamed(v) for k, v in kwargs.items()})
+        return out.withColumnsRenamed({v: k for k, v in new.items()})
+
+    return run
+
+
 def squeeze(*arrays: np.ndarray) -> bytes:
     """Numpy arrays as one compressed value."""
     return zstandard.compress(pickle.dumps(arrays, 5), 1)

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stratum.llm.blocks import any_names
+
 # Weights at the start and at the end of training; their means are 5, 2 and 1.
 # Heavily weighted sources gain ground over time.
 SCHEDULES = ((4.0, 6.0), (2.5, 1.5), (1.5, 0.5))
@@ -61,6 +63,7 @@ def training_time(share: Column, points: Sequence[float]) -> Column:
     return out
 
 
+@any_names
 def mix_sources(docs: DataFrame, text_col: str = "text", source_col: str = "source", schedules: Sequence[Sequence[float]] = SCHEDULES,
                 most_copies: int = 3, seed: int = 0) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``times`` to each document.

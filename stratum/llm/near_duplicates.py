@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stratum.llm.blocks import flat_text, stage
+from stratum.llm.blocks import any_names, flat_text, stage
 from stratum.llm.components import connected_components
 
 HASHES = 240
@@ -203,6 +203,7 @@ def _join_group(threshold: float):
     return run
 
 
+@any_names
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``group_key`` to each document.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stratum.llm.blocks import stage
+from stratum.llm.blocks import any_names, stage
 from stratum.operators.keys import dense_keys
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
@@ -255,6 +255,7 @@ def _stretches(pages: DataFrame, n: int) -> DataFrame:
     return own.union(outside)
 
 
+@any_names
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", result_col: str = "main_text") -> DataFrame:
     """Add the main text of each page: its blocks joined by line feeds, empty if there are none.
 

@@ -16,7 +16,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.blocks import stage
+from stratum.llm.blocks import any_names, stage
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 ALL_COUNTS = (*COUNTS, "n_capitals", "n_shouts", "n_digits")
@@ -33,6 +33,7 @@ TRAITS = {
 BLANKS = r"' \t\n\u000b\u000c\r'"
 
 
+@any_names
 def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the counts in ``COUNTS`` and those behind ``TRAITS`` for each whole text (null: all zero).
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.blocks import stage
+from stratum.llm.blocks import any_names, stage
 from stratum.llm.components import connected_components, local_components
 from stratum.operators.keys import dense_keys
 
@@ -25,9 +25,9 @@ BLOCK, LEAF = 4096, 512
 GRID_DIRECTIONS = 8
 
 
-def principal_directions(vectors: DataFrame, sample_rows: int) -> np.ndarray:
-    """The principal directions of about ``sample_rows`` vectors at most, strongest first."""
-    share = min(1.0, sample_rows / max(1, vectors.count()))
+def principal_directions(vectors: DataFrame, count: int, sample_rows: int) -> np.ndarray:
+    """The principal directions of about ``sample_rows`` of ``count`` vectors at most, strongest first."""
+    share = min(1.0, sample_rows / max(1, count))
     rows = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 20)) < int(np.ceil(share * (1 << 20)))).select("vector").toArrow()["vector"]
     if not len(rows):
         return np.eye(1)
@@ -104,15 +104,17 @@ def _links(least_cosine: float, epsilon: float, directions: np.ndarray):
     return run
 
 
+@any_names
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_cosine: float = 0.9, sample_rows: int = 20_000) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to each vector.
 
     ``n_links`` counts the other rows with a cosine of at least ``least_cosine``
     in double precision; ``component_id`` is the smallest id that links reach,
     and the row with that id is ``kept``.  Vectors that are null, empty or zero,
-    or hold null or non-finite numbers, link with nothing.  Vectors must have one
-    length.  Rows that share an id are separate vectors; those without one count
-    as links but never name a component.  The principal directions come from at
+    or hold null or non-finite numbers, link with nothing, and so do those of
+    another length than most different vectors have (ties: the shorter).  Rows that
+    share an id are separate vectors; those without one count as links but never
+    name a component.  The principal directions come from at
     most about ``sample_rows`` vectors; they affect speed, not results.
     """
     epsilon = float(np.sqrt(2 - 2 * least_cosine))
@@ -120,7 +122,10 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.forall(vector_col, number) & F.exists(vector_col, lambda x: x != 0)
     distinct = stage(vectors.where(usable).groupBy(F.col(vector_col).alias("vector")).agg(F.count("*").alias("copies")), "distinct-vectors")
-    directions = principal_directions(distinct, sample_rows)
+    usual = distinct.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "length").first()
+    length, count = usual or (0, 0)
+    distinct = distinct.where(F.size("vector") == length)
+    directions = principal_directions(distinct, count, sample_rows)
     cells = distinct.mapInArrow(_cells(directions, epsilon), f"vector {distinct.schema['vector'].dataType.simpleString()}, copies bigint, cell array<int>")
     ordered = stage(dense_keys(cells, ["cell", "vector"], "at"), "grid-order")
     members = F.sort_array(F.collect_list(F.struct("at", "copies", "vector")))

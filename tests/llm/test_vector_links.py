@@ -49,3 +49,9 @@ def test_rows_without_ids_and_no_rows(spark):
     df = spark.createDataFrame([(None, [1.0, 0.0]), (4, [1.0, 0.1]), (4, [1.0, 0.1]), (None, [0.0, 1.0])], "vec_id int, embedding array<double>")
     assert sorted((str(r.vec_id), r.n_links, str(r.component_id)) for r in link_vectors(df).collect()) == [("4", 2, "4"), ("4", 2, "4"), ("None", 0, "None"), ("None", 2, "4")]
     assert link_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_of_another_length_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [1.0, 0.0, 0.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.0, 0.0, 0.0]), (5, [0.0, 1.0, 0.0])]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4), (5, 0, 5)]
