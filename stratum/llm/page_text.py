@@ -57,6 +57,8 @@ def _kind(name: str, attributes: str, inside_main: bool) -> int | None:
         return MAIN_LINE
     if name in ("body", "html") or name[0] == "h" and name[1:].isdigit() or name == "header" and inside_main:
         return None
+    if inside_main:  # a div named entry-header holds the title, like a header element there
+        names.discard("header")
     return FURNITURE_LINE if name == "header" or names & FURNITURE_NAMES else None
 
 

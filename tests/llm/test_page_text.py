@@ -3,7 +3,7 @@ import random
 import pytest
 
 from stratum.llm import page_text
-from stratum.llm.page_text import common_lines, extract_text, text_lines
+from stratum.llm.page_text import MAIN_LINE, common_lines, extract_text, text_lines
 
 
 def table_length(a, b):
@@ -57,3 +57,9 @@ def test_copies_are_passed_over(spark, monkeypatch, near):
     rows = [(url, page(lines) if "shop.example" in url else "".join(f"<p>{x}</p>" for x in lines)) for url, lines in texts.items()]
     got = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
     assert {r.url: r.main_text for r in got} == {url: "\n".join(lines) for url, lines in texts.items()}
+
+
+def test_headers_inside_an_article_belong_to_it():
+    html = """<div class="site-header">Shop</div><article><div class="entry-header"><h1>Title</h1></div>
+      <div class="table-header">Year</div><p>Text</p><div class="post-comments">First!</div></article>"""
+    assert [line for kind, line in text_lines(html) if kind == MAIN_LINE] == ["Title", "Year", "Text"]
