@@ -78,19 +78,19 @@ def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Company lines that do not survive into Silver, with the reason."""
     w = warehouse(spark, folder)
-    return stage(silver.rejected_companies(w.bronze_companies, w.silver.companies), "quarantine-companies")
+    return stage(silver.rejected_companies(w.bronze_companies, w.companies), "quarantine-companies")
 
 
 def rejected_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Review lines that do not become Silver reviews, with the reason."""
     w = warehouse(spark, folder)
-    return stage(silver.rejected_reviews(w.feeds.review_feed, w.silver.companies), "quarantine-reviews")
+    return stage(silver.rejected_reviews(w.feeds.review_feed, w.companies), "quarantine-reviews")
 
 
 def rejected_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Policy lines that do not become Silver policies, with the reason."""
     w = warehouse(spark, folder)
-    return stage(silver.rejected_policies(w.feeds.policy_feed, w.silver.companies), "quarantine-policies")
+    return stage(silver.rejected_policies(w.feeds.policy_feed, w.companies), "quarantine-policies")
 
 
 def sample_exact(spark: SparkSession, folder: str, n: int = 1000, seed: int = 7) -> DataFrame:
@@ -103,7 +103,7 @@ def merge_silver_reviews(spark: SparkSession, folder: str,
     """Silver reviews built from rows landed before ``cutoff`` with later rows merged in."""
     w = warehouse(spark, folder)
     return incremental.merge_silver_reviews(
-        spark, w.feeds.review_feed, w.silver.companies.select("company_id"),
+        spark, w.feeds.review_feed, w.companies.select("company_id"),
         scratch_path(spark, "merged-silver-reviews"), cutoff,
     )
 
@@ -462,7 +462,7 @@ def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_company_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Company ids referenced by reviews or policies but not in Silver companies."""
     w = warehouse(spark, folder)
-    return audits.orphan_company_ids(w.feeds, w.silver.companies)
+    return audits.orphan_company_ids(w.feeds, w.companies)
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,17 @@ def test_stream_job_goes_on_where_it_stopped(spark, data_dir):
     assert ok, msg
     progress = spark.read.text(f"{path}/progress/commits/*")
     assert progress.select("_metadata.file_name").distinct().count() == 2
+
+
+def test_stream_job_merges_all_waiting_files_at_once(spark, data_dir):
+    feeds = Feeds.from_parquet(spark, str(data_dir / "sf0.001"))
+    folder = scratch_path(spark, "many-files")
+    feeds.company_lines.write.parquet(f"{folder}/company_lines.parquet")
+    feeds.review_feed.repartition(6).write.parquet(f"{folder}/review_feed.parquet")
+    feeds.policy_feed.repartition(6).write.parquet(f"{folder}/policy_feed.parquet")
+    silver = Warehouse(feeds).silver
+    for job, expected in ((jobs.stream_silver_reviews, silver.reviews),):
+        path = scratch_path(spark, "many-files-job")
+        ok, msg = same_rows(expected.collect(), job(spark, folder, path).collect())
+        assert ok, msg
+        assert spark.read.text(f"{path}/progress/commits/*").select("_metadata.file_name").distinct().count() == 1
