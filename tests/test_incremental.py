@@ -89,7 +89,7 @@ def test_stream_job_merges_all_waiting_files_at_once(spark, data_dir):
     feeds.review_feed.repartition(6).write.parquet(f"{folder}/review_feed.parquet")
     feeds.policy_feed.repartition(6).write.parquet(f"{folder}/policy_feed.parquet")
     silver = Warehouse(feeds).silver
-    for job, expected in ((jobs.stream_silver_reviews, silver.reviews),):
+    for job, expected in ((jobs.stream_silver_reviews, silver.reviews), (jobs.stream_silver_policies, silver.policies)):
         path = scratch_path(spark, "many-files-job")
         ok, msg = same_rows(expected.collect(), job(spark, folder, path).collect())
         assert ok, msg
