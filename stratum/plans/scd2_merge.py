@@ -24,6 +24,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.operators.cleaning import distinct_last
 from stratum.operators.keys import dense_keys
 from stratum.operators.scd2 import scd2_versions
 from stratum.operators.upsert import later_rows
@@ -70,6 +71,43 @@ class CompanyDimension:
         tables.add("dim_company", ["company_id"], self._versions(ids, before))
         return ids
 
+    def merge_days(self, bronze: DataFrame) -> None:
+        """Merge the lines of several landing days as if each day's were merged after the other, and publish once.
+
+        For each of these days on which a company has lines, its versions are worked out
+        from what had landed by then.  A version that wasn't there on the company's day
+        before gets a new key, in the order of days; otherwise it keeps the one it had.
+        """
+        tables, before, stored = self.tables, self.tables.read("dim_company"), self.tables.read("companies")
+        _, daily = tables.write("batches", clean_companies(bronze.withColumn("_landed", F.col("landed_at").cast("date")), "_landed"))
+        _, news = tables.write("batches", later_rows(distinct_last(daily, COMPANY_COLUMNS, "line_no"), stored, COMPANY_COLUMNS, "line_no"))
+        ids = daily.select("company_id").distinct()
+        day_number = F.row_number().over(Window.partitionBy("company_id").orderBy("_day"))
+        days = daily.select("company_id", F.col("_landed").alias("_day")).distinct().withColumn("_number", day_number)
+        history, top = daily, 0
+        if before is not None:
+            history = history.unionByName(self._of(stored, ids).withColumn("_landed", F.lit(None).cast("date")))
+            top = before.agg(F.coalesce(F.max("company_key"), F.lit(0))).first()[0]
+        known = history.join(days, "company_id").where("_landed is null or _landed <= _day")
+        known = known.withColumn("_state", F.struct("company_id", "_day", "_number"))
+        versions = scd2_versions(known, "_state", TRACKED, "created_at", "line_no").select("_state.*", *TRACKED, "valid_from", "valid_to", "is_current", "_ts", "_seq")
+        versions = versions.withColumn("company_key", F.lit(None).cast("int"))
+        if before is not None:
+            old = self._of(before, ids).select(*SAME_VERSION, "company_key", F.lit(0).alias("_number"))
+            versions = versions.unionByName(old, allowMissingColumns=True)
+        by_day = Window.partitionBy(*SAME_VERSION).orderBy("_number")
+        there = F.coalesce(F.lag("_number").over(by_day) == F.col("_number") - 1, F.lit(False))
+        _, versions = tables.write("batches", versions.withColumn("_new", ~there & (F.col("_number") > 0)))
+        fresh = dense_keys(versions.where("_new").drop("company_key"), ["_day", "company_id", "valid_from", "_ts", "_seq"], "company_key", "int")
+        keyed = versions.where("not _new").unionByName(fresh.withColumn("company_key", F.col("company_key") + top))
+        keyed = keyed.withColumn("company_key", F.last("company_key", ignorenulls=True).over(by_day))
+        last = days.groupBy("company_id").agg(F.max("_number").alias("_number"))
+        order = Window.partitionBy("company_id").orderBy("_ts", "_seq")
+        latest = keyed.join(last, ["company_id", "_number"]).withColumn("_first", F.row_number().over(order) == 1)
+        tables.add("companies", COMPANY_COLUMNS, news)
+        tables.add("dim_company", ["company_id"], latest.select(*DIM_COLUMNS, "_ts", "_first"))
+        tables.publish()
+
     def withdraw(self, withdrawn: DataFrame, left: DataFrame) -> DataFrame | None:
         """Work out companies anew whose Bronze lines were ``withdrawn``, from the lines ``left``.
 
@@ -109,19 +147,22 @@ class CompanyDimension:
         return keyed.select(*DIM_COLUMNS, "_ts", "_first")
 
 
-def landing_batches(bronze: DataFrame, period: str = "day") -> list[dt.date]:
+def landing_batches(bronze: DataFrame, period: str = "quarter") -> list[dt.date]:
     """The distinct landing periods of a feed, oldest first (one row per period reaches the driver)."""
     start = F.date_trunc(period, F.col("landed_at")).cast("date")
     return [r[0] for r in bronze.select(start.alias("p")).distinct().orderBy("p").collect()]
 
 
 def incremental_scd2_merge(spark: SparkSession, bronze: DataFrame, path: str, floor: Column | None = None,
-                           period: str = "day") -> DataFrame:
-    """Replay the company feed landing period by landing period into a maintained dimension."""
+                           period: str = "quarter") -> DataFrame:
+    """Replay the company feed into a maintained dimension, landing day by landing day.
+
+    The days of a ``period`` are merged together, with the result of merging them one by one.
+    """
     dim = CompanyDimension(spark, path, floor)
     start = F.date_trunc(period, F.col("landed_at")).cast("date")
     for p in landing_batches(bronze, period):
-        dim.merge(bronze.where(start == F.lit(p)))
+        dim.merge_days(bronze.where(start == F.lit(p)))
     stored = dim.read()
     if stored is None:
         return spark.createDataFrame([], "company_key int, company_id string, name string, city string, "

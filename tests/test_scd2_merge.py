@@ -56,3 +56,23 @@ def test_unchanged_versions_keep_their_keys(spark):
     assert len({k for k, _ in after.values()}) == 3
     dim.merge(later.withColumn("line_no", F.col("line_no") + 100))
     assert {(r.company_id, r.valid_from): (r.company_key, r.is_current) for r in dim.read().collect()} == after
+
+
+def test_days_merged_together_give_what_single_days_give(spark):
+    # Made up for the test: late, re-sent and same-day snapshots over two months, with versions that come, go and return.
+    days = [
+        (dt.date(2025, 1, 3), [("C000002", "Two", "Retail", "Oslo", "2024-05-01"), ("C000001", "One", "Retail", "Oslo", "2024-06-01")]),
+        (dt.date(2025, 1, 9), [("C000001", "One", "Retail", "Lund", "2024-08-01"), ("C000003", "Three", "Mining", "Lund", "2024-01-01")]),
+        (dt.date(2025, 1, 20), [("C000001", "One", "Retail", "Lund", "2024-07-01"), ("C000002", "Two", "Retail", "Oslo", "2024-05-01")]),
+        (dt.date(2025, 1, 21), [("C000001", "One", "Energy", "Lund", "2024-07-15"), ("C000002", "Two", "Retail", "Bergen", "2024-05-01")]),
+        (dt.date(2025, 2, 1), [("C000004", "Four", "Mining", "Lund", "2024-01-01"), ("C000001", "One", "Retail", "Oslo", "2024-05-01")]),
+        (dt.date(2025, 2, 7), [("C000003", "Three", "Mining", "Oslo", "2023-01-01"), ("C000002", "Two", "Retail", "Oslo", "2024-05-01")]),
+    ]
+    bronze = _landed(spark, days)
+    single = CompanyDimension(spark, scratch_path(spark, "dim-single-days"))
+    for day, _ in days:
+        single.merge(bronze.where(F.col("landed_at").cast("date") == F.lit(day)))
+    path = scratch_path(spark, "dim-months")
+    together = incremental_scd2_merge(spark, bronze, path, period="month")
+    assert sorted(map(tuple, together.collect())) == sorted(tuple(r)[:8] for r in single.read().collect())
+    assert spark.read.text(f"{path}/_published/*").count() == 2
