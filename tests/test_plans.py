@@ -43,3 +43,12 @@ def test_hot_companies_are_salted_in_the_fact_join(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "_salt" in plan and "_v_salt" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_last_copies_are_ordered_after_the_shuffle_only(spark):
+    from stratum.operators.cleaning import keep_last
+
+    rows = spark.range(10).selectExpr("id AS line_no", "id % 3 AS event")
+    plan = keep_last(rows, ["event"], "line_no")._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange")
+    assert "Sort" in after and "Sort" not in before
