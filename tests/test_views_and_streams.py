@@ -70,6 +70,28 @@ def test_stream_counts_drop_rows_behind_the_watermark(spark, data_dir):
     assert 0 < total < rows.count()
 
 
+def test_stream_source_is_delivered_in_order(spark):
+    rows = spark.range(4000).select((F.col("id") * 7 % 4000).alias("line_no"))
+    path = scratch_path(spark, "ordered-src")
+    assert land_stream_source(rows, path, "line_no", files=8) == 1
+    stored = spark.read.parquet(path).groupBy(F.col("_metadata.file_modification_time").alias("written"), F.col("_metadata.file_path").alias("path"))
+    spans = stored.agg(F.min("line_no").alias("low"), F.max("line_no").alias("high"), F.count("*").alias("n")).orderBy("written").collect()
+    assert len(spans) == 8 and sum(s.n for s in spans) == 4000
+    assert all(a.high < b.low for a, b in zip(spans, spans[1:]))
+
+
+def test_stream_counts_keep_state_in_a_partition_per_core(spark, data_dir):
+    feed = Feeds.from_parquet(spark, str(data_dir / "sf0.001")).review_feed
+    source, progress = scratch_path(spark, "state-src"), scratch_path(spark, "state-ckpt")
+    files = land_stream_source(feed, source, "landed_at", files=2)
+    table = LatestByKey(spark, scratch_path(spark, "state-table"), ["review_day", "channel"], "_batch")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    query = run_daily_counts(read_feed_stream(spark, source, REVIEW_FEED_SCHEMA, files), table, progress)
+    query.awaitTermination()
+    assert {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]} == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_row_json_matches_compact_python_json(spark):
     from stratum.plans.views import row_json
 
