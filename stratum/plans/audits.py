@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import parse_number, parse_utc_timestamp, strip_text, token
@@ -62,12 +62,21 @@ def orphan_company_ids(feeds: Feeds, silver_companies: DataFrame) -> DataFrame:
 
 
 def duplicate_event_report(review_feed: DataFrame) -> DataFrame:
-    """Events on two or more distinct lines, with whether their stripped raw ratings disagree."""
-    # Rows repeated under one line_no are identical copies: a hash distinct keeps one.
+    """Events on two or more distinct lines, with whether their stripped raw ratings disagree.
+
+    Nearly all events stand on one line.  They are told apart by their neighbours in
+    the order of ids, which needs less memory than a table of all lines, so only
+    lines of the others are counted.
+    """
     lines = review_feed.select(
         "line_no", strip_text("event_id").alias("event_id"), strip_text("rating").alias("rating")
-    ).where(F.col("event_id").isNotNull()).distinct()
-    per_event = lines.groupBy("event_id").agg(
+    ).where(F.col("event_id").isNotNull())
+    of_event = Window.partitionBy("event_id").orderBy("line_no")
+    lines = lines.withColumn("_before", F.lag("line_no").over(of_event)).withColumn("_after", F.lead("line_no").over(of_event))
+    # Rows repeated under one line_no are identical copies: the first is kept.
+    first = F.col("_before").isNull() | (F.col("_before") != F.col("line_no"))
+    shared = lines.where(first & F.coalesce("_before", "_after").isNotNull())
+    per_event = shared.groupBy("event_id").agg(
         F.count("*").cast("bigint").alias("copies"),
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),

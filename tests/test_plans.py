@@ -52,3 +52,13 @@ def test_last_copies_are_ordered_after_the_shuffle_only(spark):
     plan = keep_last(rows, ["event"], "line_no")._jdf.queryExecution().executedPlan().toString()
     after, before = plan.split("Exchange")
     assert "Sort" in after and "Sort" not in before
+
+
+def test_repeated_events_are_found_with_one_shuffle(spark):
+    from stratum.plans.audits import duplicate_event_report
+
+    # Made up for the test: line 1 is there twice, E3 has no rating once.
+    rows = [(1, "E1", "5"), (1, "E1", "5"), (2, " E2", "4"), (3, "E2", "4 "), (4, "E3", None), (5, "E3", "1"), (6, "E3", "1"), (7, None, "1"), (8, None, "1")]
+    report = duplicate_event_report(spark.createDataFrame(rows, "line_no long, event_id string, rating string"))
+    assert sorted(map(tuple, report.collect())) == [("E2", 2, 2, 3, False), ("E3", 3, 4, 6, True)]
+    assert report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
