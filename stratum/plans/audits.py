@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,33 +14,29 @@ from stratum.sources.feeds import COMPANY_FIELDS, POLICY_FIELDS, REVIEW_FIELDS,
 
 
 def _profile(df: DataFrame, feed: str, fields) -> DataFrame:
-    """Stack the fields into (column_name, value) rows and count each distinct value once.
+    """Count each distinct value of a field once, field by field.
 
     The per-value counts aggregate partially before the shuffle, the strip
     checks then run once per distinct value rather than once per row, and a
-    second small aggregation folds the values into one row per column.
+    second small aggregation folds the values into one row.  A task reads one
+    column and holds the distinct values of that column only.
     """
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in fields
-    ]))
-    values = df.select(pairs.alias("p")).select("p.column_name", "p.value")
-    per_value = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    return reduce(DataFrame.unionByName, [_profile_field(df, feed, c) for c in fields])
+
+
+def _profile_field(df: DataFrame, feed: str, field: str) -> DataFrame:
+    per_value = df.groupBy(F.col(field).cast("string").alias("value")).agg(F.count("*").alias("n"))
     stripped = strip_text("value")
     present = F.col("value").isNotNull()
-    counts = per_value.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.coalesce(F.sum(F.when(present & (stripped == ""), F.col("n"))), F.lit(0)).cast("bigint").alias("blank_count"),
-        F.coalesce(F.sum(F.when(present & (stripped != F.col("value")), F.col("n"))), F.lit(0)).cast("bigint")
-        .alias("padded_count"),
+    rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+    # Without grouping there is a row even for a feed without any.
+    return per_value.agg(
+        rows(F.lit(True)).alias("row_count"),
+        rows(~present).alias("null_count"),
+        rows(present & (stripped == "")).alias("blank_count"),
+        rows(present & (stripped != F.col("value"))).alias("padded_count"),
         F.count("value").cast("bigint").alias("distinct_count"),
-    )
-    # A feed without rows still has a line for each field.
-    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, fields))).alias("column_name"))
-    numbers = [c for c in counts.columns if c != "column_name"]
-    return names.join(counts, "column_name", "left").select(
-        F.lit(feed).alias("feed"), "column_name", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in numbers]
-    )
+    ).select(F.lit(feed).alias("feed"), F.lit(field).alias("column_name"), "*")
 
 
 def bronze_profile(feeds: Feeds) -> DataFrame:

@@ -62,3 +62,9 @@ def test_repeated_events_are_found_with_one_shuffle(spark):
     report = duplicate_event_report(spark.createDataFrame(rows, "line_no long, event_id string, rating string"))
     assert sorted(map(tuple, report.collect())) == [("E2", 2, 2, 3, False), ("E3", 3, 4, 6, True)]
     assert report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def test_profile_reads_one_column_at_a_time(spark, data_dir):
+    plan = jobs.bronze_profile(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    for field in ("event_id", "review_date", "policy_id"):
+        assert f"ReadSchema: struct<{field}:string>" in plan, field
