@@ -30,6 +30,7 @@ from stratum.llm.blocks import flat_text, ranges, squeeze, stage, unsqueeze
 ANCHOR = 16
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
+BYTES_AT_ONCE = 1 << 18
 WINDOWS_AT_ONCE = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,9 +68,12 @@ class Runs:
         self.key = np.zeros(0, np.uint64)
         if n <= 0:
             return
-        hashes = _hashes(text)
-        place = np.arange(len(hashes), dtype=np.uint64)
-        least = _sliding_min((hashes & np.uint64(0xFFFFFFFF00000000)) | place, threshold - ANCHOR + 1)[:n]
+        hashes, least = np.empty(len(text) - ANCHOR + 1, np.uint64), np.empty(n, np.uint64)
+        for a in range(0, n, BYTES_AT_ONCE):  # what is worked out on the way is many times as large as the text
+            b = min(a + BYTES_AT_ONCE, n)
+            part = hashes[a : b + threshold - ANCHOR] = _hashes(text[a : b + threshold - 1])
+            place = np.arange(a, a + len(part), dtype=np.uint64)
+            least[a:b] = _sliding_min((part & np.uint64(0xFFFFFFFF00000000)) | place, threshold - ANCHOR + 1)
         long = np.flatnonzero((np.diff(offsets) >= threshold) & comparable)
         bounds = np.zeros(n + 1, np.int8)  # a document starts at most one window after another one's last
         bounds[offsets[long]] += 1
