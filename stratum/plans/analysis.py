@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions import half_up_mean_2, rounded_total, totals, week_start
 from stratum.functions.numbers import EXACT_BELOW
+from stratum.operators.joins import lookup_join
 from stratum.operators.ranking import rank_within
 from stratum.plans.gold import Gold
 
@@ -363,9 +364,15 @@ def company_change_log(gold: Gold) -> DataFrame:
 
 
 def approx_distinct_companies_by_channel_month(gold: Gold, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct companies per channel and month."""
+    """HyperLogLog++ estimate of distinct companies per channel and month.
+
+    Up to a million company versions are sent to the facts, which are then neither
+    shuffled nor sorted: each task reduces its own to one sketch per group.
+    """
     keys = gold.fact_review.select("company_key", "channel_key", _month_of().alias("_ym"))
-    joined = keys.join(_versions(gold, "company_id"), "company_key").join(gold.dim_channel, "channel_key")
+    versions = _versions(gold, "company_id")
+    named = lookup_join(keys, versions, "company_key", "company_key", ["company_id"])
+    joined = lookup_join(named, gold.dim_channel, "channel_key", "channel_key", ["channel_name"])
     return joined.groupBy("channel_name", "_ym").agg(
         F.approx_count_distinct("company_id", rsd).cast("double").alias("companies_estimate")
     ).select("channel_name", *_year_month(), "companies_estimate")

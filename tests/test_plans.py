@@ -54,6 +54,18 @@ def test_last_copies_are_ordered_after_the_shuffle_only(spark):
     assert "Sort" in after and "Sort" not in before
 
 
+def test_approximate_company_counts_leave_the_facts_in_place(spark, data_dir):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the versions were many
+    try:
+        df = jobs.approx_distinct_companies_by_channel_month(spark, str(data_dir / "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    below = plan[plan.index("partial_approx_count_distinct"):]
+    assert "hashpartitioning(company_key" not in below and "hashpartitioning(channel_key" not in below
+
+
 def test_repeated_events_are_found_with_one_shuffle(spark):
     from stratum.plans.audits import duplicate_event_report
 
