@@ -31,7 +31,7 @@ class SilverHistory:
         """Merge newly landed lines, in any order, and keep the result as ``version``."""
         batches = {"companies": clean_companies(feeds.bronze_companies), "reviews": latest_reviews(feeds.review_feed), "policies": latest_policies(feeds.policy_feed)}
         for name, rows in batches.items():
-            self.tables.add(name, KEYS[name], later_rows(rows, self.tables.read(name), KEYS[name], "line_no"))
+            self.tables.add(name, KEYS[name], later_rows(rows, self.tables.read(name), KEYS[name], "line_no", "_replaces"), "_replaces")
         self.tables.publish(version)
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
@@ -40,7 +40,8 @@ class SilverHistory:
         if name == "companies":
             return rows
         validate = validate_reviews if name == "reviews" else validate_policies
-        return validate(rows, self.tables.read("companies", version).select("company_id"))
+        # At most a million ids of seven characters: the id pattern allows no more.
+        return validate(rows, F.broadcast(self.tables.read("companies", version).select("company_id").distinct()))
 
 
 def landing_months(feeds: Feeds) -> list[dt.date]:
