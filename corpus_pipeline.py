@@ -19,6 +19,13 @@ from stratum.llm.suffix_dedup import remove_repeated_passages
 
 # Shorter strings also repeat by chance.
 PASSAGE_BYTES = 100
+# So many rows go to a Python worker at once: texts are long, and several workers share an executor's memory.
+ROWS_AT_ONCE = 1000
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """From now on, the session sends rows to Python workers in small batches; results stay the same."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
 
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,6 +36,7 @@ def drop_bad_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that share 80% of their five-word sequences, the one with the smallest id stays."""
+    in_small_batches(spark)
     found = near_duplicates(docs).where("doc_id <=> component_id")
     first = F.row_number().over(Window.partitionBy("group_key").orderBy("doc_id", "text"))
     alone = found.where("group_key is null").select(docs.columns)
@@ -37,6 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Passages that an earlier document holds are cut; characters cut in part go as well."""
+    in_small_batches(spark)
     found = remove_repeated_passages(docs, threshold=PASSAGE_BYTES, whole_characters=True)
     cut = found.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
@@ -52,6 +61,7 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A table's files are read in any order: a trainer sorts by ``position``.
     """
+    in_small_batches(spark)
     decoded = decode_documents(encode_documents(docs.select("position", "doc_id", "source", "text")))
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("position", "doc_id", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", same.alias("decodes"))

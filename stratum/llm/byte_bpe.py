@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stratum.llm.blocks import Remembered, WhenIdle
+from stratum.llm.blocks import Remembered, WhenIdle, frugal
 
 # The split pattern that the 50,256-token byte vocabularies were built with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -181,4 +181,4 @@ def decode_documents(docs: DataFrame, ids_col: str = "ids", bytes_col: str = "de
                 texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in part.column(ids_col)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], schema=arrow)
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(frugal(run), schema)

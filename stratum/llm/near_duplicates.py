@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stratum.llm.blocks import any_names, flat_text, stage
+from stratum.llm.blocks import any_names, flat_text, frugal, stage
 from stratum.llm.components import connected_components
 
 HASHES = 240
@@ -221,7 +221,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = docs.select(F.xxhash64(id_col, F.xxhash64(text_col)).alias("_row"), F.col(text_col).alias("_text"))
     schema = T.StructType([T.StructField("_row", T.LongType()), T.StructField("digest", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))])
     as_keys = lambda s: keys_of(s, rows).view(np.int64)
-    sketches = stage(known.mapInArrow(_sets("_text", shingle_words, ["_row"], to_arrow_schema(schema), as_keys), schema), "sketches")
+    sketches = stage(known.mapInArrow(frugal(_sets("_text", shingle_words, ["_row"], to_arrow_schema(schema), as_keys)), schema), "sketches")
     keys = sketches.where("digest is not null").groupBy("digest").agg(F.first("keys").alias("keys")).select("digest", F.explode("keys").alias("key"))
     meeting = keys.groupBy("key").agg(F.min("digest").alias("least"), F.count("*").alias("n")).where("n > 1")
     groups = connected_components(keys.join(meeting, "key").select(F.col("digest").alias("a"), F.col("least").alias("b")))
@@ -231,7 +231,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one = sketches.where("digest is not null").groupBy("digest").agg(F.min("_row").alias("_row"))
     wanted = one.join(groups, "digest").select("_row", "group")
     set_schema = T.StructType([T.StructField("group", T.LongType()), T.StructField("digest", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("shingles", T.BinaryType())])
-    sets = known.join(wanted, "_row").mapInArrow(_sets("_text", shingle_words, ["group"], to_arrow_schema(set_schema), np.ndarray.tobytes), set_schema)
+    sets = known.join(wanted, "_row").mapInArrow(frugal(_sets("_text", shingle_words, ["group"], to_arrow_schema(set_schema), np.ndarray.tobytes)), set_schema)
     own = F.pmod(F.xxhash64("digest"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     spread = sets.join(parts, "group").withColumn("_own", own).withColumn("_other", other)

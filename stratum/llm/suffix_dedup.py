@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stratum.llm.blocks import flat_text, ranges, squeeze, stage, unsqueeze
+from stratum.llm.blocks import flat_text, frugal, ranges, squeeze, stage, unsqueeze
 
 ANCHOR = 16
 BLOCK_BYTES = 4 << 20
@@ -305,10 +305,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     added = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])
     docs = docs.drop(*[c for c in added.names if c not in (id_col, text_col)])
     schema = T.StructType([*docs.schema.fields, *added.fields])
-    blocks = stage(docs.mapInArrow(_pack(id_col, text_col, block_bytes), "block bigint, size bigint, docs binary"), "passage-blocks")
+    blocks = stage(docs.mapInArrow(frugal(_pack(id_col, text_col, block_bytes)), "block bigint, size bigint, docs binary"), "passage-blocks")
     buckets = max(1, int((blocks.agg(F.sum("size")).first()[0] or 0) // bucket_bytes))
-    runs = blocks.select("block", "docs").mapInArrow(_send(id_col, text_col, threshold, buckets), "bucket int, block bigint, runs binary")
+    runs = blocks.select("block", "docs").mapInArrow(frugal(_send(id_col, text_col, threshold, buckets)), "bucket int, block bigint, runs binary")
     found = stage(runs.groupBy("bucket").applyInArrow(_match(threshold), "block bigint, bucket int, found binary"), "passages-found")
     answers = found.groupBy("block").agg(F.collect_list(F.struct("bucket", "found")).alias("answers"))
     arrow = to_arrow_schema(schema)
-    return blocks.join(answers, "block", "left").select("docs", "answers").mapInArrow(_cut(id_col, text_col, threshold, buckets, whole_characters, arrow), schema)
+    return blocks.join(answers, "block", "left").select("docs", "answers").mapInArrow(frugal(_cut(id_col, text_col, threshold, buckets, whole_characters, arrow)), schema)
